@@ -75,3 +75,24 @@ def clean_extracted_ticks(ticks: DataFrame) -> DataFrame:
         .drop("_rank")
     )
     return drop_incomplete(first).select("coin_id", "date", "timestamp", *MEASURES)
+
+
+# DuckDB reference SQL over a ``market_ticks`` view.
+FIRST_ARRIVAL_SQL = """
+SELECT coin_id, date, timestamp, price, volume, market_cap, seq FROM (
+  SELECT *, CAST(epoch_ms(timestamp) AS DATE) AS date,
+         ROW_NUMBER() OVER (PARTITION BY coin_id, CAST(epoch_ms(timestamp) AS DATE) ORDER BY seq) AS rn
+  FROM market_ticks) WHERE rn = 1
+"""
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM market_ticks
+WHERE price IS NOT NULL AND volume IS NOT NULL AND market_cap IS NOT NULL
+  AND NOT isnan(price) AND NOT isnan(volume) AND NOT isnan(market_cap)
+"""
+
+CLEAN_DAILY_SERIES_SQL = f"""
+SELECT coin_id, date, timestamp, price, volume, market_cap FROM ({FIRST_ARRIVAL_SQL}) f
+WHERE price IS NOT NULL AND volume IS NOT NULL AND market_cap IS NOT NULL
+  AND NOT isnan(price) AND NOT isnan(volume) AND NOT isnan(market_cap)
+"""

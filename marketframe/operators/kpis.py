@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import asset_window, pct_change
+from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL
 
 # Row offsets behind the 24h, 7d and 30d suffixes.
 PERIODS = {"24h": 1, "7d": 7, "30d": 30}
@@ -98,3 +99,44 @@ def build_kpi_frame(clean: DataFrame) -> DataFrame:
     cols["profitability_30d"] = pct_change("price", 30, w) * 100.0
     base = clean.select("coin_id", "date", "timestamp", "price", "volume", "market_cap")
     return with_volatility(base.withColumns(cols))
+
+
+def _pct_sql(c: str, n: int) -> str:
+    lag = f"LAG({c}, {n}) OVER (PARTITION BY coin_id ORDER BY date)"
+    return (
+        f"CASE WHEN {lag} IS NULL THEN 0.0 WHEN {lag} = 0 THEN "
+        f"(CASE WHEN {c} > 0 THEN 'inf'::DOUBLE WHEN {c} < 0 THEN '-inf'::DOUBLE ELSE 0.0 END) "
+        f"ELSE {c} / {lag} - 1 END"
+    )
+
+
+# DuckDB reference SQL of the KPI frame over a ``market_ticks`` view.
+KPI_FRAME_SQL = f"""
+WITH c AS ({CLEAN_DAILY_SERIES_SQL}),
+r AS (
+  SELECT c.*,
+         {_pct_sql('price', 1)} AS daily_return,
+         100 * ({_pct_sql('price', 1)}) AS price_change_24h,
+         100 * ({_pct_sql('price', 7)}) AS price_change_7d,
+         100 * ({_pct_sql('price', 30)}) AS price_change_30d,
+         100 * ({_pct_sql('market_cap', 1)}) AS market_cap_change_24h,
+         100 * ({_pct_sql('market_cap', 7)}) AS market_cap_change_7d,
+         100 * ({_pct_sql('market_cap', 30)}) AS market_cap_change_30d,
+         100 * ({_pct_sql('volume', 1)}) AS volume_change_24h,
+         100 * ({_pct_sql('volume', 7)}) AS volume_change_7d,
+         100 * ({_pct_sql('volume', 30)}) AS volume_change_30d,
+         100 * ({_pct_sql('price', 30)}) AS profitability_30d,
+         CASE WHEN LAG(price) OVER (PARTITION BY coin_id ORDER BY date) IS NULL THEN NULL
+              WHEN LAG(price) OVER (PARTITION BY coin_id ORDER BY date) = 0 AND price = 0 THEN NULL
+              WHEN LAG(price) OVER (PARTITION BY coin_id ORDER BY date) = 0 THEN 'inf'::DOUBLE
+              ELSE price / LAG(price) OVER (PARTITION BY coin_id ORDER BY date) - 1 END AS raw_r
+  FROM c),
+f AS (SELECT r.*, CASE WHEN isfinite(raw_r) THEN raw_r END AS rf FROM r)
+SELECT coin_id, date, timestamp, price, volume, market_cap, daily_return,
+       price_change_24h, price_change_7d, price_change_30d,
+       market_cap_change_24h, market_cap_change_7d, market_cap_change_30d,
+       volume_change_24h, volume_change_7d, volume_change_30d, profitability_30d,
+       CASE WHEN COUNT(rf) OVER w = 30 THEN 100 * STDDEV_SAMP(rf) OVER w ELSE 0.0 END AS volatility_30d
+FROM f
+WINDOW w AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
