@@ -5,10 +5,10 @@ payload is the JSON text of a market-chart response holding three lists of
 ``[epoch_ms, value]`` pairs.  Decoding is built-in JSON functions only: the
 object check, the raw text of each list, and a typed parse of each list.
 
-Alignment joins price points with volume and market-cap points on
-(payload, timestamp); the join key spreads one payload's points over many
-partitions, and copies of a landed row are collapsed before the join so a flood
-of copies cannot multiply into pairs.
+Alignment groups the points of all three lists by (landed row, timestamp);
+the key spreads one payload's points over many partitions, and copies of a
+landed row collapse in the map-side partial aggregation, so a flood of copies
+never multiplies into pairs.
 """
 
 from __future__ import annotations
@@ -113,47 +113,68 @@ def read_market_chart(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _points(parsed: DataFrame, key: str, pos_name: str, value_name: str) -> DataFrame:
-    exploded = parsed.select("_rid", F.posexplode(f"{key}_list").alias(pos_name, "pair"))
-    return exploded.select(
-        "_rid",
-        F.get("pair", 0).cast("bigint").alias("timestamp"),
-        F.col(pos_name).cast("int").alias(pos_name),
-        F.get("pair", 1).alias(value_name),
-    )
-
-
 def align_parsed(parsed: DataFrame) -> DataFrame:
     """Align price points of parsed payload rows with their volume and market-cap points.
 
     ``parsed`` must carry coin_id, fetched_at, vs_currency, payload and the typed
-    lists.  Each side is repartitioned once on (row id, timestamp); the copy
-    collapse and both joins then reuse that partitioning, one shuffle in all.
+    lists.  All three lists are exploded into one long frame and grouped by
+    (landed row, timestamp): each group collects the distinct elements of each
+    series, so copies of a landed row collapse in the map-side partial
+    aggregation, and the price x volume x market-cap combinations of one
+    timestamp are expanded inside the group.  One JSON parse, one shuffle, no join.
     """
     rid = F.sha2(F.concat_ws("\u0001", "coin_id", "vs_currency", F.col("fetched_at").cast("string"), "payload"), 256)
     rows = parsed.filter(F.col("prices_list").isNotNull()).withColumn("_rid", rid)
-    prices = (
-        rows.select("_rid", "coin_id", "fetched_at", F.posexplode("prices_list").alias("seq", "pair"))
-        .select(
-            "_rid",
-            "coin_id",
-            "fetched_at",
-            F.get("pair", 0).cast("bigint").alias("timestamp"),
-            F.col("seq").cast("bigint"),
-            F.get("pair", 1).alias("price"),
-        )
-        .repartition("_rid", "timestamp")
-        .dropDuplicates(["_rid", "timestamp", "seq"])
+    series = F.array(
+        *[F.struct(F.lit(key).alias("series"), F.col(f"{key}_list").alias("pairs")) for key in PAYLOAD_LISTS]
+    )
+    per_series = rows.select("_rid", "coin_id", "fetched_at", F.explode(series).alias("s"))
+    long = per_series.select(
+        "_rid",
+        "coin_id",
+        "fetched_at",
+        F.col("s.series").alias("series"),
+        F.posexplode("s.pairs").alias("pos", "pair"),
+    ).select(
+        "_rid",
+        "coin_id",
+        "fetched_at",
+        "series",
+        F.get("pair", 0).cast("bigint").alias("timestamp"),
+        F.struct(F.col("pos").cast("int").alias("pos"), F.get("pair", 1).alias("value")).alias("point"),
     )
-    vols = _points(rows, "total_volumes", "volume_pos", "volume").repartition("_rid", "timestamp").dropDuplicates(
-        ["_rid", "timestamp", "volume_pos"]
+
+    def points(key: str) -> F.Column:
+        return F.collect_set(F.when(F.col("series") == key, F.col("point"))).alias(key)
+
+    groups = long.groupBy("_rid", "timestamp").agg(
+        F.first("coin_id").alias("coin_id"),
+        F.first("fetched_at").alias("fetched_at"),
+        points("prices"),
+        points("total_volumes"),
+        points("market_caps"),
     )
-    caps = _points(rows, "market_caps", "market_cap_pos", "market_cap").repartition(
-        "_rid", "timestamp"
-    ).dropDuplicates(["_rid", "timestamp", "market_cap_pos"])
-    aligned = prices.join(vols, ["_rid", "timestamp"], "left").join(caps, ["_rid", "timestamp"], "left")
-    return aligned.select(
-        "coin_id", "fetched_at", "timestamp", "price", "volume", "market_cap", "seq", "volume_pos", "market_cap_pos"
+    no_match = F.array().cast("array<struct<pos:int,value:double>>")
+
+    def matches(key: str) -> F.Column:
+        return F.when(F.col("timestamp").isNull(), no_match).otherwise(F.col(key))
+
+    expanded = (
+        groups.select("coin_id", "fetched_at", "timestamp", F.explode("prices").alias("p"), matches("total_volumes").alias("v"),
+                      matches("market_caps").alias("c"))
+        .select("*", F.explode_outer("v").alias("vp"))
+        .select("*", F.explode_outer("c").alias("cp"))
+    )
+    return expanded.select(
+        "coin_id",
+        "fetched_at",
+        "timestamp",
+        F.col("p.value").alias("price"),
+        F.col("vp.value").alias("volume"),
+        F.col("cp.value").alias("market_cap"),
+        F.col("p.pos").cast("bigint").alias("seq"),
+        F.col("vp.pos").alias("volume_pos"),
+        F.col("cp.pos").alias("market_cap_pos"),
     )
 
 
