@@ -225,3 +225,25 @@ def missed_by_incremental(payloads: DataFrame, universe: DataFrame, stored_price
 def clean_ticks_to_prices(ticks: DataFrame) -> DataFrame:
     """Clean daily series of ``ticks`` in the stored prices shape, numbered."""
     return numbered_price_rows(clean_daily_series(ticks))
+
+
+def run_pipeline(
+    spark: SparkSession,
+    payloads: DataFrame,
+    universe: DataFrame,
+    store: TableStore,
+    incremental: bool = False,
+    as_of: AsOf = None,
+    preview: bool = True,
+) -> LoadResult:
+    """The whole batch job: extract, clean, add KPIs, load in either mode, check.
+
+    An extract with no usable rows returns without writing.  With ``preview``
+    the last five KPI rows are printed on the Spark driver (five rows only).
+    """
+    from marketframe.operators.lookups import preview_tail
+
+    if preview:
+        preview_tail(extracted_kpi_frame(payloads, universe)).show(truncate=False)
+    load = incremental_load if incremental else full_refresh_load
+    return load(spark, payloads, universe, store, as_of)

@@ -92,3 +92,24 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` to table ``name``, creating it on first use."""
         df.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.location(name))
+
+
+def create_tables(spark: SparkSession, store: TableStore) -> None:
+    """Declare both stored tables idempotently: create each empty table only if missing."""
+    for name in ("prices", "metrics"):
+        empty = spark.createDataFrame([], TableStore.schema(name))
+        empty.write.mode("ignore").parquet(store.location(name))
+
+
+def union_assets(frames: list[DataFrame], schema: StructType | None = None) -> DataFrame | None:
+    """UNION ALL of per-asset frames by column name; ``None`` (or empty ``schema``) when none.
+
+    For files, prefer one multi-path ``spark.read.parquet(*paths)`` scan, which is
+    the same union planned as a single source.
+    """
+    if not frames:
+        return None if schema is None else SparkSession.active().createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

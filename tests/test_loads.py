@@ -149,3 +149,19 @@ def test_write_prices_returns_exactly_the_appended_rows(spark, scratch):
     second = loads.write_prices(spark, clean.limit(0), path)
     assert second.count() == 0
     assert spark.read.parquet(path).count() == first.count() == clean.count()
+
+
+def test_pipeline_in_both_modes_and_table_creation(spark, scratch):
+    from marketframe.sources.tables import create_tables, union_assets
+
+    store = TableStore(os.path.join(scratch, "store"))
+    create_tables(spark, store)
+    create_tables(spark, store)
+    assert store.read(spark, "prices").count() == 0
+    offer = payload_rows(spark, [("a", "2024-01-05 00:00:00", 0, 3, 10.0)])
+    full = loads.run_pipeline(spark, offer, universe(spark, "a"), store, as_of="2024-01-03 12:00:00", preview=False)
+    assert full.prices.count() == 3
+    more = union_assets([offer, payload_rows(spark, [("a", "2024-01-06 00:00:00", 0, 4, 10.0)])])
+    inc = loads.run_pipeline(spark, more, universe(spark, "a"), store, incremental=True, as_of="2024-01-04 12:00:00",
+                             preview=False)
+    assert [r["price_timestamp"].day for r in inc.prices.collect()] == [4]
