@@ -77,7 +77,7 @@ def clean_extracted_ticks(ticks: DataFrame) -> DataFrame:
     return drop_incomplete(first).select("coin_id", "date", "timestamp", *MEASURES)
 
 
-# DuckDB reference SQL over a ``market_ticks`` view.
+# Equivalent DuckDB SQL over a ``market_ticks`` view.
 FIRST_ARRIVAL_SQL = """
 SELECT coin_id, date, timestamp, price, volume, market_cap, seq FROM (
   SELECT *, CAST(epoch_ms(timestamp) AS DATE) AS date,

@@ -110,7 +110,7 @@ def _pct_sql(c: str, n: int) -> str:
     )
 
 
-# DuckDB reference SQL of the KPI frame over a ``market_ticks`` view.
+# Equivalent DuckDB SQL of the KPI frame over a ``market_ticks`` view.
 KPI_FRAME_SQL = f"""
 WITH c AS ({CLEAN_DAILY_SERIES_SQL}),
 r AS (
@@ -140,3 +140,33 @@ SELECT coin_id, date, timestamp, price, volume, market_cap, daily_return,
 FROM f
 WINDOW w AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+
+
+def _kpi_columns_sql(*columns: str) -> str:
+    return f"SELECT coin_id, date, {', '.join(columns)} FROM ({KPI_FRAME_SQL}) k"
+
+
+DAILY_RETURN_SQL = _kpi_columns_sql("daily_return")
+PRICE_CHANGE_SQL = _kpi_columns_sql("price_change_24h", "price_change_7d", "price_change_30d")
+MARKET_CAP_CHANGE_SQL = _kpi_columns_sql("market_cap_change_24h", "market_cap_change_7d", "market_cap_change_30d")
+VOLUME_CHANGE_SQL = _kpi_columns_sql("volume_change_24h", "volume_change_7d", "volume_change_30d")
+PROFITABILITY_30D_SQL = _kpi_columns_sql("profitability_30d")
+VOLATILITY_30D_SQL = _kpi_columns_sql("volatility_30d")
+
+# The return statistics of the last 30 days ranked, starting from raw ticks.
+RISKIEST_ASSETS_30D_SQL = f"""
+WITH s AS (
+  SELECT coin_id, STDDEV_SAMP(daily_return) * 100 AS volatility_stddev, AVG(daily_return) * 100 AS avg_daily_return
+  FROM ({KPI_FRAME_SQL}) k
+  WHERE CAST(date AS TIMESTAMP) > TIMESTAMP '{{as_of}}' - INTERVAL 30 DAY
+  GROUP BY coin_id)
+SELECT coin_id, volatility_stddev, avg_daily_return,
+       CAST(RANK() OVER (ORDER BY volatility_stddev DESC NULLS FIRST) AS BIGINT) AS risk_rank
+FROM s
+"""
+
+PREVIEW_TAIL_SQL = f"""
+SELECT coin_id, date, price, profitability_30d, volatility_30d FROM (
+  SELECT * FROM ({KPI_FRAME_SQL}) k ORDER BY coin_id DESC, date DESC LIMIT 5) t
+ORDER BY coin_id, date
+"""

@@ -203,3 +203,40 @@ UNION ALL SELECT 'asset_coverage', CAST(na AS BIGINT), CASE WHEN na < 5 THEN 'wa
 DQ_DUPLICATE_KEYS_SQL = """
 SELECT coin, price_timestamp, COUNT(*) AS n_rows FROM asset_prices GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+DQ_NULL_KEYS_SQL = """
+SELECT 'null_keys' AS "check", CAST(n AS BIGINT) AS observed, CASE WHEN n > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT COUNT(*) FILTER (WHERE coin IS NULL OR price_timestamp IS NULL OR price IS NULL) AS n FROM asset_prices)
+"""
+
+DQ_NULL_MEASURES_SQL = """
+SELECT 'null_measures' AS "check", CAST(n AS BIGINT) AS observed, CASE WHEN n > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT COUNT(*) FILTER (WHERE price IS NULL OR volume IS NULL OR market_cap IS NULL) AS n FROM asset_prices)
+"""
+
+DQ_DUPLICATE_GROUPS_SQL = f"""
+SELECT 'duplicate_groups' AS "check", CAST(COUNT(*) AS BIGINT) AS observed,
+       CASE WHEN COUNT(*) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM ({DQ_DUPLICATE_KEYS_SQL}) d
+"""
+
+DQ_FRESHNESS_SQL = """
+SELECT 'freshness' AS "check", CAST(n AS BIGINT) AS observed,
+       CASE WHEN n IS NULL THEN 'warn' WHEN n > 2 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT CAST(TIMESTAMP '{as_of}' AS DATE) - CAST(MAX(price_timestamp) AS DATE) AS n FROM asset_prices)
+"""
+
+DQ_FRESHNESS_ELAPSED_SQL = """
+SELECT 'freshness_elapsed' AS "check", CAST(n AS BIGINT) AS observed, CASE WHEN n > 2 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT floor(epoch_us(TIMESTAMP '{as_of}' - MAX(price_timestamp)) / 86400000000) AS n FROM asset_prices)
+"""
+
+DQ_NOT_EMPTY_SQL = """
+SELECT 'not_empty' AS "check", CAST(COUNT(*) AS BIGINT) AS observed,
+       CASE WHEN COUNT(*) = 0 THEN 'fail' ELSE 'pass' END AS status FROM asset_prices
+"""
+
+DQ_ASSET_COVERAGE_SQL = """
+SELECT 'asset_coverage' AS "check", CAST(COUNT(DISTINCT coin) AS BIGINT) AS observed,
+       CASE WHEN COUNT(DISTINCT coin) < 5 THEN 'warn' ELSE 'pass' END AS status FROM asset_prices
+"""

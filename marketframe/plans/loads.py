@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import day_start
-from marketframe.operators.clean import clean_daily_series, clean_extracted_ticks
+from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL, clean_daily_series, clean_extracted_ticks
 from marketframe.operators.indexing import with_row_index
-from marketframe.operators.kpis import build_kpi_frame
+from marketframe.operators.kpis import KPI_FRAME_SQL, build_kpi_frame
 from marketframe.operators.quality import dq_suite_basic, enforce_report
 from marketframe.schemas import ASSET_METRICS, ASSET_PRICES, CHANGE_COLUMNS
 from marketframe.sources.payloads import extract_ticks
@@ -247,3 +247,34 @@ def run_pipeline(
         preview_tail(extracted_kpi_frame(payloads, universe)).show(truncate=False)
     load = incremental_load if incremental else full_refresh_load
     return load(spark, payloads, universe, store, as_of)
+
+
+# Equivalent DuckDB SQL over the tables registered under their own names.
+HIGH_WATER_MARK_SQL = "SELECT MAX(price_timestamp) AS mark FROM asset_prices"
+
+FILTER_NEW_ROWS_SQL = f"""
+SELECT * FROM ({CLEAN_DAILY_SERIES_SQL}) c
+WHERE (SELECT MAX(price_timestamp) FROM asset_prices) IS NULL
+   OR CAST(date AS TIMESTAMP) > (SELECT MAX(price_timestamp) FROM asset_prices)
+"""
+
+ENFORCE_KEYS_SQL = """
+WITH k AS (SELECT coin_id, date, CAST(COUNT(*) AS BIGINT) AS n_rows FROM asset_daily GROUP BY ALL)
+SELECT coin_id, date, 'null_key' AS violation, n_rows FROM k WHERE coin_id IS NULL OR date IS NULL
+UNION ALL SELECT coin_id, date, 'repeated', n_rows FROM k WHERE n_rows > 1
+UNION ALL SELECT coin_id, date, 'stored', n_rows FROM k
+  WHERE EXISTS (SELECT 1 FROM asset_prices p WHERE p.coin = k.coin_id AND p.price_timestamp = CAST(k.date AS TIMESTAMP))
+"""
+
+WRITE_PRICES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY coin_id, date) - 1 AS BIGINT) AS row_index, coin_id AS coin,
+       CAST(date AS TIMESTAMP) AS price_timestamp, price, volume, market_cap
+FROM ({CLEAN_DAILY_SERIES_SQL}) c
+"""
+
+WRITE_METRICS_SQL = f"""
+SELECT coin_id AS coin, CAST(date AS TIMESTAMP) AS price_timestamp,
+       price_change_24h, price_change_7d, price_change_30d, market_cap_change_24h, market_cap_change_7d,
+       market_cap_change_30d, volume_change_24h, volume_change_7d, volume_change_30d
+FROM ({KPI_FRAME_SQL}) k
+"""

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL as multisets of rows."""
+"""Compare Spark results with equivalent DuckDB SQL as multisets of rows."""
 
 from __future__ import annotations
 

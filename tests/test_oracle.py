@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL on the shared tables and the odd-rows copy."""
+"""Each query against its equivalent DuckDB SQL on the shared tables and the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ CASES = {
     "build_kpi_frame": (jobs.build_kpi_frame, kpis.KPI_FRAME_SQL),
 }
 
-# Results whose row order is part of the contract.
+# Results whose row order is part of what the query returns.
 ORDERED = {"latest_prices", "latest_metrics", "prices_metrics_join"}
 
 
@@ -59,7 +59,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_equivalent_sql(spark, dataset, name):
     folder, con = dataset
     run, sql = CASES[name]
     got = run(spark, folder).collect()
