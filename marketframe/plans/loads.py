@@ -64,9 +64,19 @@ def numbered_price_rows(daily: DataFrame) -> DataFrame:
     )
 
 
-def metric_rows(kpi: DataFrame) -> DataFrame:
-    """KPI rows in the stored metrics shape: key plus the nine change columns."""
-    return kpi.select(F.col("coin_id").alias("coin"), day_start("date").alias("price_timestamp"), *CHANGE_COLUMNS)
+EXTENDED_METRICS = ["profitability_30d", "volatility_30d"]
+
+
+def metric_rows(kpi: DataFrame, extended: bool = False) -> DataFrame:
+    """KPI rows in the stored metrics shape: key plus the nine change columns.
+
+    ``extended`` adds profitability_30d and volatility_30d for metrics tables
+    declared with those two columns.
+    """
+    extra = EXTENDED_METRICS if extended else []
+    return kpi.select(
+        F.col("coin_id").alias("coin"), day_start("date").alias("price_timestamp"), *CHANGE_COLUMNS, *extra
+    )
 
 
 def high_water_mark(prices: DataFrame) -> DataFrame:
