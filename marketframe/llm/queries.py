@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.fingerprints import fingerprint_documents, fingerprint_text
 from marketframe.llm.mixing import mix_sources
+from marketframe.llm.ngram_join import join_ngrams
 from marketframe.llm.personal_data import KINDS, personal_data, span_list
+from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
 
 
@@ -56,3 +58,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprint_text("fingerprint").alias("fingerprint"),
         fingerprint_text("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are nine tenths alike."""
+    return join_ngrams(spark, documents(spark, folder), words=3, percent=90)
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without the passages that appeared earlier."""
+    return remove_repeated_passages(spark, documents(spark, folder)).drop("kept")
