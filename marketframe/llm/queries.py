@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.embedding_join import join_embeddings
 from marketframe.llm.fingerprints import fingerprint_documents, fingerprint_text
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.ngram_join import join_ngrams
@@ -68,3 +69,8 @@ def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without the passages that appeared earlier."""
     return remove_repeated_passages(spark, documents(spark, folder)).drop("kept")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of vectors with a cosine of at least 0.9."""
+    return join_embeddings(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
