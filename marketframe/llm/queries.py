@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.embedding_join import join_embeddings
@@ -10,8 +10,10 @@ from marketframe.llm.fingerprints import fingerprint_documents, fingerprint_text
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.ngram_join import join_ngrams
 from marketframe.llm.personal_data import KINDS, personal_data, span_list
+from marketframe.llm.quality import score_quality
 from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
+from marketframe.llm.toxicity import score_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +76,23 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of vectors with a cosine of at least 0.9."""
     return join_embeddings(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+
+
+def _judged(scores: DataFrame, fold: Column) -> DataFrame:
+    return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each text, learned without the fifth of the labels that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return _judged(score_quality(spark, documents(spark, folder), _labels(spark, folder, "quality"), ~held_out), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each text, learned without the quarter of the labels that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return _judged(score_toxicity(spark, documents(spark, folder), _labels(spark, folder, "toxic"), ~held_out), held_out)
