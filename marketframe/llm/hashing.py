@@ -37,12 +37,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any slices of one buffer: equal bytes have equal hashes in every buffer."""
+    """Hashes of any slices of one buffer: equal slices have equal hashes in every buffer."""
 
     def __init__(self, data: np.ndarray):
+        """``data`` holds bytes, or code points as 32-bit numbers."""
         powers, self._back = _powers(1 << max(20, int(len(data)).bit_length()))
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(LETTERS[data] * powers[: len(data)], out=self._sums[1:])
+        letters = LETTERS[data] if data.dtype == np.uint8 else mix64(data.astype(np.uint64) + np.uint64(1))
+        np.cumsum(letters * powers[: len(data)], out=self._sums[1:])
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         content = (self._sums[ends] - self._sums[starts]) * self._back[starts]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,18 @@ from marketframe.llm.personal_data import KINDS, personal_data, span_list
 from marketframe.llm.quality import score_quality
 from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
+from marketframe.llm.tokenizing import decode_documents, encode_documents
 from marketframe.llm.toxicity import score_toxicity
 
 
+PIECES = "piece_bpe_32k.model"
+
+
+def model_path(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -96,3 +107,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each text, learned without the quarter of the labels that is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return _judged(score_toxicity(spark, documents(spark, folder), _labels(spark, folder, "toxic"), ~held_out), held_out)
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each text, and whether they decode to the same text."""
+    rows = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = decode_documents(encode_documents(rows, model_path()), model_path())
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("round_trip")
+    )
