@@ -24,7 +24,7 @@ from marketframe.llm.staging import Staging
 
 PASSAGE, CORE = 100, 30
 REACH = PASSAGE - CORE
-BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 2_000_000
+BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 1_200_000
 BINS_PER_TASK = 4
 REPEAT, PART = 0, 1
 COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.uint8}
@@ -128,7 +128,7 @@ def _merged(kind: int, rows: Rows) -> pd.DataFrame:
 
 
 def _packed(rows: Rows, known: list[Rows], bins: int) -> Iterator[pd.DataFrame]:
-    """Rows dealt into bins by core; already settled ones travel along, by document."""
+    """Rows dealt into bins by core, and settled ones into bins by document."""
     for kind, settled in enumerate((None, *known)):
         part = rows if settled is None else settled
         if not len(part["doc"]):
@@ -161,7 +161,8 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
         held, count = [], 0
 
         def flush() -> Iterator[pd.DataFrame]:
-            repeats, parts, rest = compare({c: np.concatenate([h[c] for h in held]) for c in COLUMNS}, local=True)
+            rows = {c: np.concatenate([h.pop(c) for h in held]) for c in COLUMNS}
+            repeats, parts, rest = compare(rows, local=True)
             yield from _packed(rest, [repeats, parts], bins)
 
         for batch in batches:
@@ -180,13 +181,22 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
             for kind, data in zip(batch["kind"], batch["data"], strict=True):
                 held[kind].append(data)
         repeats, parts, _ = compare(_unpacked(held[-1]), local=False)
-        for kind, found in ((REPEAT, repeats), (PART, parts)):
-            known = _unpacked(held[kind])
-            if len(found["doc"]) + len(known["doc"]):
-                yield _merged(kind, {c: np.concatenate((found[c], known[c])) for c in COLUMNS})
+        both = [{c: np.concatenate((found[c], known[c])) for c in COLUMNS}
+                for found, known in ((repeats, _unpacked(held[REPEAT])), (parts, _unpacked(held[PART])))]
+        yield from _packed(_unpacked([]), both, bins)
 
-    dealt = rows.mapInPandas(deal, "bin int, kind int, data binary")
-    return dealt.repartition(tasks, "bin").mapInPandas(settle, SPANS)
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, list[bytes]] = {REPEAT: [], PART: []}
+        for batch in batches:
+            for kind, data in zip(batch["kind"], batch["data"], strict=True):
+                held[kind].append(data)
+        for kind, parts in held.items():
+            if parts:
+                yield _merged(kind, _unpacked(parts))
+
+    packed = "bin int, kind int, data binary"
+    settled = rows.mapInPandas(deal, packed).repartition(tasks, "bin").mapInPandas(settle, packed)
+    return settled.repartition(tasks, "bin").mapInPandas(gather, SPANS)
 
 
 def _passages(batch: pd.DataFrame) -> Iterator[Rows]:
