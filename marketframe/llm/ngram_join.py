@@ -78,8 +78,7 @@ def _scan(words: int, percent: int):
             rows = []
             for text in batch["text"]:
                 found = shingle_set(text, words)
-                bits = np.zeros(BITMAP_WORDS * 64, dtype=bool)
-                bits[(found >> np.uint64(20)) % np.uint64(BITMAP_WORDS * 64)] = True
+                bits = np.bincount((found >> np.uint64(20)) % np.uint64(BITMAP_WORDS * 64), minlength=BITMAP_WORDS * 64) % 2 == 1
                 key = mix64(np.array([np.sum(mix64(found), dtype=np.uint64) + np.uint64(len(found))]))
                 rows.append((len(found), *key.view(np.int64), part_signatures(found, percent).view(np.int64), *np.packbits(bits).view(np.int64)))
             names = ["n_shingles", "set_key", "parts", *(f"bits{i}" for i in range(BITMAP_WORDS))]
@@ -89,7 +88,11 @@ def _scan(words: int, percent: int):
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and bitmaps allow a link: bits that differ need elements that differ."""
+    """Whether sizes and bitmaps allow a link.
+
+    A bitmap tells for each value of a hash whether an odd number of elements has it, so two
+    bitmaps differ in at most as many bits as their sets differ in elements, whatever they share.
+    """
     differ = sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
     return (differ * (100 + percent) <= both * (100 - percent)) & (
