@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.staging import Staging
-
 # Short paragraphs: texts are cut at line ends and at blanks after punctuation or symbols.
 PARAGRAPH_END = r"\n+|(?<=[\p{P}\p{S}])[ \t]+"
 # 128 counters of 16 bits, four in each 64-bit word; each word has the low bit of its counters set.
@@ -73,8 +71,8 @@ def fingerprint_text(fingerprint: str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def with_next_document(spark: SparkSession, documents: DataFrame, carried: list[str]) -> DataFrame:
-    """Add ``next_<column>``: the columns of the document that follows in descending doc_id.
+def with_next_document(documents: DataFrame, carried: dict[str, Column]) -> DataFrame:
+    """Add each ``carried`` expression, and as ``next_<name>`` that of the document next in descending doc_id.
 
     The last document is followed by the first.  Rows go to ranges of ids of about equal count,
     and each range also gets a copy of the row that follows it, so texts are shuffled once and
@@ -105,7 +103,7 @@ def with_next_document(spark: SparkSession, documents: DataFrame, carried: list[
     copies = placed.join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("_top"))).withColumn("cell", F.col("_cell"))
     both = placed.withColumn("copy", F.lit(0)).unionByName(
         copies.drop("_top", "_cell").withColumn("copy", F.lit(1))
-    )
+    ).withColumns(carried)
     order = Window.partitionBy("cell").orderBy("copy", F.col("doc_id").desc_nulls_last(), "text")
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in carried}).where("copy = 0").drop("copy", "cell")
 
@@ -116,7 +114,7 @@ def edited_text(text: str, other: str) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.length(text) - third), F.substring(other, F.lit(1), third))
 
 
-def fingerprint_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Each document's fingerprint, that of its edited text, and how like they are.
 
     The edited text ends in the beginning of the next document, which shows how a
@@ -125,7 +123,7 @@ def fingerprint_documents(spark: SparkSession, documents: DataFrame) -> DataFram
     empty one; all empty texts are equal; repeated rows each get a row.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_document(spark, rows.withColumn("fingerprint", fingerprint("text")), ["text", "fingerprint"])
+    rows = with_next_document(rows, {"text": F.col("text"), "fingerprint": fingerprint("text")})
     rows = rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), edited_text("text", "next_text").alias("edited"),
         "fingerprint", "next_fingerprint",

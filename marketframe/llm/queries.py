@@ -66,7 +66,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of its edited text."""
-    rows = fingerprint_documents(spark, documents(spark, folder))
+    rows = fingerprint_documents(documents(spark, folder))
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint_text("fingerprint").alias("fingerprint"),

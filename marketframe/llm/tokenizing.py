@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from marketframe.llm.hashing import RollingHash
 
@@ -232,7 +232,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     columns stay (one named token_ids is replaced).
     """
     rows = documents.drop("token_ids")
-    schema = StructType.fromJson(rows.schema.jsonValue()).add("token_ids", "array<int>")
+    schema = StructType.fromJson(rows.schema.jsonValue()).add("token_ids", ArrayType(IntegerType()))
     return rows.mapInPandas(_encoder(PieceTable.read(model_path)), schema)
 
 
