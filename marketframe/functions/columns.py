@@ -65,7 +65,7 @@ def pct_change(c: str | Column, n: int, w: WindowSpec) -> Column:
     """Fractional change of ``c`` against the row ``n`` rows back in window ``w``.
 
     Division follows IEEE rules as a pandas ``pct_change`` would: a zero base
-    gives +/-Infinity by the sign of the value, 0/0 gives 0, and rows without a
+    gives +/-Infinity by the sign of the value, 0/0 and infinity over infinity give 0, and rows without a
     base (the first ``n`` of a partition) give 0.
     """
     x = _col(c)
@@ -73,7 +73,7 @@ def pct_change(c: str | Column, n: int, w: WindowSpec) -> Column:
     return (
         F.when(base.isNull(), F.lit(0.0))
         .when(base == 0, F.when(x > 0, F.lit(float("inf"))).when(x < 0, F.lit(float("-inf"))).otherwise(F.lit(0.0)))
-        .otherwise(x / base - F.lit(1.0))
+        .otherwise(F.nanvl(x / base - F.lit(1.0), F.lit(0.0)))
     )
 
 

@@ -33,7 +33,8 @@ def next_day_return_forecast(daily: DataFrame, min_pairs: int = MIN_PAIRS) -> Da
     """
     per_day = _daily_returns(daily)
     w = Window.partitionBy("coin_id").orderBy("date")
-    pairs = per_day.withColumn("x", F.lag("r", 1).over(w)).withColumnRenamed("r", "y")
+    follows = F.date_diff("date", F.lag("date", 1).over(w)) == 1
+    pairs = per_day.withColumn("x", F.when(follows, F.lag("r", 1).over(w))).withColumnRenamed("r", "y")
     stats = pairs.groupBy("coin_id").agg(
         F.count("x").alias("n_pairs"),
         F.covar_samp(F.when(F.col("x").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))).alias("_cov"),

@@ -9,6 +9,8 @@ Trailing-period jobs take ``as_of`` (default: now, UTC).
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from marketframe.operators import approx, candles, clean, kpis, lookups, monthly
 from marketframe.operators.alerts import price_alerts as _price_alerts
 from marketframe.operators.forecast import next_day_return_forecast as _forecast
 from marketframe.operators.indexing import batch_row_index as _batch_row_index
+from marketframe.operators.quality import QualityGateError
+from marketframe.operators.series import asset_drawdown as _asset_drawdown
+from marketframe.operators.series import series_gaps as _series_gaps
 from marketframe.plans import loads
 from marketframe.plans.verify import verify_report as _verify_report
 from marketframe.sources import payloads as pl
@@ -319,26 +324,45 @@ def write_metrics(spark: SparkSession, data_dir: str, table_dir: str | None = No
     return loads.write_metrics(spark, kpi, table_dir or fresh_dir(spark, "metrics"))
 
 
+def _written_prices(load: Callable[[], loads.LoadResult]) -> DataFrame:
+    """The price rows that a load wrote.
+
+    A failing check undoes no write, so it is logged as an error and the rows are returned all the same.
+    """
+    try:
+        return load().prices
+    except QualityGateError as failure:
+        logging.getLogger(__name__).error("load failed after its write: %s", failure)
+        return failure.result.prices
+
+
 def full_refresh_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: AsOf = None
 ) -> DataFrame:
     """Rebuild the prices and metrics tables under ``store_dir`` from the landed payloads."""
     store = TableStore(store_dir or fresh_dir(spark, "store"))
-    result = loads.full_refresh_load(
-        spark, _t(spark, data_dir, "chart_payloads"), _t(spark, data_dir, "asset_universe"), store, as_of
-    )
-    return result.prices
+    payloads, universe = _t(spark, data_dir, "chart_payloads"), _t(spark, data_dir, "asset_universe")
+    return _written_prices(lambda: loads.full_refresh_load(spark, payloads, universe, store, as_of))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, store_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Append new asset-days from the landed payloads to the tables under ``store_dir``."""
-    result = loads.incremental_load(
-        spark, _t(spark, data_dir, "chart_payloads"), _t(spark, data_dir, "asset_universe"), TableStore(store_dir), as_of
-    )
-    return result.prices
+    """Append new asset-days from all landed payloads, old and new, to the tables under ``store_dir``."""
+    payloads = _t(spark, data_dir, "chart_payloads").union(_t(spark, data_dir, "new_payloads"))
+    universe, store = _t(spark, data_dir, "asset_universe"), TableStore(store_dir)
+    return _written_prices(lambda: loads.incremental_load(spark, payloads, universe, store, as_of))
 
 
 def missed_by_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.missed_by_incremental(
         _t(spark, data_dir, "chart_payloads"), _t(spark, data_dir, "asset_universe"), _t(spark, data_dir, "asset_prices")
     )
+
+
+def asset_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's deepest fall from a peak and the dates it spans."""
+    return _asset_drawdown(_t(spark, data_dir, "asset_daily"))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days that the stored prices lack, by asset."""
+    return _series_gaps(_t(spark, data_dir, "asset_prices"))

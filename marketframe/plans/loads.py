@@ -10,6 +10,7 @@ quality report rows come back to the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from marketframe.functions.columns import day_start
 from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL, clean_daily_series, clean_extracted_ticks
 from marketframe.operators.indexing import with_row_index
 from marketframe.operators.kpis import KPI_FRAME_SQL, build_kpi_frame
-from marketframe.operators.quality import dq_suite_basic, enforce_report
+from marketframe.operators.quality import QualityGateError, dq_suite_basic, enforce_report
 from marketframe.schemas import ASSET_METRICS, ASSET_PRICES, CHANGE_COLUMNS
 from marketframe.sources.payloads import extract_ticks
 from marketframe.sources.tables import TableStore, fresh_dir
@@ -156,9 +157,19 @@ def extracted_kpi_frame(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     return build_kpi_frame(clean_extracted_ticks(extract_ticks(payloads, universe)))
 
 
-def _gate(spark: SparkSession, store: TableStore, as_of: AsOf, gate: bool) -> list:
-    report = dq_suite_basic(store.read(spark, "prices"), as_of)
-    return enforce_report(report) if gate else report.collect()
+def _checked(result: LoadResult, report: DataFrame, gate: bool) -> LoadResult:
+    """Add the report to a load's result; with ``gate``, a failing check raises.
+
+    The tables are written by then, so the error carries the result as ``result``.
+    """
+    result.report = report.collect()
+    try:
+        if gate:
+            enforce_report(report)
+    except QualityGateError as failure:
+        failure.result = result
+        raise
+    return result
 
 
 def full_refresh_load(
@@ -184,8 +195,8 @@ def full_refresh_load(
     metrics = metric_rows(kpi)
     store.replace("prices", prices)
     store.replace("metrics", metrics)
-    report = _gate(spark, store, as_of, gate)
-    return LoadResult(prices, store.read(spark, "metrics"), report)
+    result = LoadResult(prices, store.read(spark, "metrics"), [])
+    return _checked(result, dq_suite_basic(store.read(spark, "prices"), as_of), gate)
 
 
 def incremental_load(
@@ -195,6 +206,7 @@ def incremental_load(
     store: TableStore,
     as_of: AsOf = None,
     gate: bool = True,
+    suite: Callable[[DataFrame, AsOf], DataFrame] = dq_suite_basic,
 ) -> LoadResult:
     """Append asset-days newer than each table's newest stored day, then gate.
 
@@ -214,8 +226,7 @@ def incremental_load(
         store.append("prices", prices)
     if not metrics.isEmpty():
         store.append("metrics", metrics)
-    report = _gate(spark, store, as_of, gate)
-    return LoadResult(prices, metrics, report)
+    return _checked(LoadResult(prices, metrics, []), suite(store.read(spark, "prices"), as_of), gate)
 
 
 def missed_by_incremental(payloads: DataFrame, universe: DataFrame, stored_prices: DataFrame) -> DataFrame:

@@ -129,6 +129,7 @@ KPI_COLUMNS = [
 TABLE_SCHEMAS = {
     "asset_universe": ASSET_UNIVERSE,
     "chart_payloads": CHART_PAYLOADS,
+    "new_payloads": CHART_PAYLOADS,
     "market_ticks": MARKET_TICKS,
     "asset_prices": ASSET_PRICES,
     "asset_metrics": ASSET_METRICS,

@@ -18,20 +18,11 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from marketframe.functions.columns import is_missing, utc_day
 from marketframe.operators.candles import candle_aggregates, candle_ticks
-from marketframe.operators.clean import MEASURES, clean_extracted_ticks
-from marketframe.operators.kpis import build_kpi_frame
+from marketframe.operators.clean import MEASURES
 from marketframe.operators.quality import QualityGateError, dq_suite_daily
-from marketframe.plans.loads import (
-    enforce_keys,
-    filter_new_rows,
-    metric_rows,
-    numbered_price_rows,
-    read_mark,
-    refuse_violations,
-    stage,
-)
-from marketframe.schemas import ASSET_PRICES, CHART_PAYLOADS, MARKET_TICKS, TICKS_EXTRACTED
-from marketframe.sources.payloads import align_parsed, extract_ticks, payload_validation, usable_payloads
+from marketframe.plans.loads import LoadResult, incremental_load
+from marketframe.schemas import CHART_PAYLOADS, MARKET_TICKS, TICKS_EXTRACTED
+from marketframe.sources.payloads import align_parsed, payload_validation, usable_payloads
 from marketframe.sources.tables import TableStore
 from marketframe.streaming.upsert import read_partitioned, read_table_or_empty, upsert_by_key
 
@@ -191,20 +182,25 @@ def stream_payload_ticks(
 ) -> DataFrame:
     """Append tick rows of every usable landed payload as payloads arrive.
 
-    Identical landed rows are dropped by content hash in the dedup state.  Each
+    Every unusable row is quarantined, repeats included; for ticks, identical
+    landed rows are dropped by content hash in the dedup state.  Each
     micro-batch writes its ticks and its quarantined rows under
     ``batch_id=<n>`` with overwrite, so a replayed batch replaces its own
     output instead of adding to it.  Returns the tick table.
     """
-    landed = _payload_stream(spark, source_dir, files_per_batch).withColumn("_rid", _row_id()).dropDuplicates(["_rid"])
+    landed = _payload_stream(spark, source_dir, files_per_batch)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        payload_validation(batch, universe).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.drop("_rid")
-        payload_validation(rows, universe).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         ticks = align_parsed(usable_payloads(rows, universe))
         ticks.write.mode("overwrite").parquet(f"{ticks_dir}/batch_id={batch_id}")
 
-    _run(landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process))
+    _run(landed.writeStream.option("checkpointLocation", f"{checkpoint_dir}/quarantine").foreachBatch(quarantine))
+    fresh = landed.withColumn("_rid", _row_id()).dropDuplicates(["_rid"])
+    _run(fresh.writeStream.option("checkpointLocation", f"{checkpoint_dir}/ticks").foreachBatch(process))
     return _read_batches(spark, ticks_dir, TICKS_EXTRACTED)
 
 
@@ -216,7 +212,28 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
 # ---------------------------------------------------------------- daily load
 
 
-def daily_stream_load(
+class NothingUsableError(ValueError):
+    """Payloads arrived, but none can be used; they are offered again with the next run's."""
+
+
+def collect_payloads(
+    spark: SparkSession, source_dir: str, inbox_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Copy newly landed payloads to the inbox; returns the inbox with its ``batch_id``.
+
+    Each micro-batch overwrites its own folder, so a replay neither loses nor repeats rows.
+    """
+    landed = _payload_stream(spark, source_dir, files_per_batch)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{inbox_dir}/batch_id={batch_id}")
+
+    _run(landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(keep))
+    full = StructType(list(CHART_PAYLOADS.fields) + [StructField("batch_id", LongType())])
+    return read_table_or_empty(spark, inbox_dir, full)
+
+
+def daily_stream_append(
     spark: SparkSession,
     source_dir: str,
     universe: DataFrame,
@@ -226,46 +243,44 @@ def daily_stream_load(
     as_of: AsOf = None,
     files_per_batch: int | None = None,
     gate: bool = True,
-) -> DataFrame:
-    """Process newly landed payloads: extract, clean, KPIs, append new days, run the daily suite.
-
-    Each micro-batch is an incremental load of the payloads it brings (each
-    payload carries its asset's history, so KPIs need no cross-batch state),
-    followed by the daily quality suite on the stored prices.  The report is
-    written to the run log before the gate raises, so a failed run stays
-    visible; the failed batch is not committed and reruns on restart, where the
-    marks make its appends a no-op.  Returns the run log.
-    """
-    landed = _payload_stream(spark, source_dir, files_per_batch)
+) -> LoadResult | None:
+    """Load the payloads that landed since the last run: one load, however they arrived.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        kpi = stage(spark, build_kpi_frame(clean_extracted_ticks(extract_ticks(batch, universe))), "stream-kpi")
-        stored_prices = store.read(spark, "prices")
-        new_prices = filter_new_rows(kpi, read_mark(stored_prices))
-        new_metrics = filter_new_rows(kpi, read_mark(store.read(spark, "metrics")))
-        refuse_violations(enforce_keys(new_prices, stored_prices))
-        prices = stage(spark, numbered_price_rows(new_prices).select(*ASSET_PRICES.fieldNames()), "stream-prices")
-        metrics = stage(spark, metric_rows(new_metrics), "stream-metrics")
-        n_prices, n_metrics = prices.count(), metrics.count()
-        if n_prices:
-            store.append("prices", prices)
-        if n_metrics:
-            store.append("metrics", metrics)
-        report = dq_suite_daily(store.read(spark, "prices"), as_of)
-        log = report.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.lit(n_prices).cast("bigint").alias("prices_appended"),
-            F.lit(n_metrics).cast("bigint").alias("metrics_appended"),
-            "check",
-            "observed",
-            "status",
-        )
-        log.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        if gate:
-            failed = [r for r in log.collect() if r["status"] == "fail"]
-            if failed:
-                raise QualityGateError(f"daily check {failed[0]['check']!r} failed in batch {batch_id}")
-
-    _run(landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process))
+    The stream only collects payloads.  All that the run log does not cover yet then go through one
+    incremental load with the daily quality suite, so the grouping into micro-batches and a stop
+    in between change nothing.  The log is written before the gate raises; the error carries the
+    load's result.  Returns None when nothing new arrived.
+    """
+    inbox = collect_payloads(spark, source_dir, f"{checkpoint_dir}-payloads", checkpoint_dir, files_per_batch)
+    done = read_run_log(spark, log_dir).agg(F.max("batch_id")).first()[0]
+    waiting = inbox if done is None else inbox.filter(F.col("batch_id") > done)
+    last = waiting.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    payloads = waiting.drop("batch_id")
+    if usable_payloads(payloads, universe).isEmpty():
+        raise NothingUsableError("none of the payloads that arrived can be used")
+    failure = None
+    try:
+        result = incremental_load(spark, payloads, universe, store, as_of, gate, dq_suite_daily)
+    except QualityGateError as error:
+        failure, result = error, error.result
+    counts = result.prices.count(), result.metrics.count()
+    entries = [(last, *counts, r["check"], r["observed"], r["status"]) for r in result.report]
+    spark.createDataFrame(entries, RUN_LOG).write.mode("overwrite").parquet(f"{log_dir}/batch={last}")
+    if failure:
+        raise failure
+    return result
+
+
+def read_run_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """One row per load and check: last batch covered, rows appended, the check's outcome."""
     full = StructType(list(RUN_LOG.fields) + [StructField("batch", LongType())])
     return read_table_or_empty(spark, log_dir, full).drop("batch")
+
+
+def daily_stream_load(spark: SparkSession, source_dir: str, universe: DataFrame, store: TableStore, log_dir: str,
+                      checkpoint_dir: str, **options) -> DataFrame:
+    """Run :func:`daily_stream_append` and return the run log."""
+    daily_stream_append(spark, source_dir, universe, store, log_dir, checkpoint_dir, **options)
+    return read_run_log(spark, log_dir)

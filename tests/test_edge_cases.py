@@ -8,7 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import asset_window, pct_change
 from marketframe.operators import approx, clean, kpis, monthly, quality, trends
+from marketframe.operators.forecast import next_day_return_forecast
+from marketframe.operators.series import asset_drawdown, series_gaps
 from marketframe.schemas import ASSET_DAILY, ASSET_PRICES, KPI_COLUMNS, MARKET_TICKS
 
 DAY = 86_400_000
@@ -237,3 +240,41 @@ def test_return_quantiles_stay_within_rank_tolerance(spark):
     for q, col in [(0.05, "p05"), (0.5, "p50"), (0.95, "p95")]:
         exact_pos = math.ceil(q * 1000)
         assert abs(rets.index(row[col]) + 1 - exact_pos) <= 10
+
+
+def test_large_prices_and_fine_thresholds_count_as_pumps(spark):
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = [(0, "big", days[0], 1e18, 1.0, 1.0), (1, "big", days[1], 2e18, 1.0, 1.0), (2, "fine", days[0], 100.0, 1.0, 1.0), (3, "fine", days[1], 112.6, 1.0, 1.0)]
+    prices = spark.createDataFrame(rows, ASSET_PRICES)
+    assert {r["coin"] for r in trends.pump_days(prices, threshold=0.125).collect()} == {"big", "fine"}
+
+
+def test_equal_returns_are_no_outliers(spark):
+    rows = [("a", dt.date(2024, 1, d), 0.173) for d in (1, 2, 3)]
+    assert trends.zscore_outliers(spark.createDataFrame(rows, "coin_id string, date date, daily_return double")).count() == 0
+
+
+def test_infinite_bases_give_no_nan(spark):
+    rows = [("a", dt.date(2024, 1, d), float("inf")) for d in (1, 2)]
+    frame = spark.createDataFrame(rows, "coin_id string, date date, v double")
+    changes = frame.select(pct_change("v", 1, asset_window()).alias("c")).collect()
+    assert [r["c"] for r in changes] == [0.0, 0.0]
+
+
+def test_forecast_pairs_only_consecutive_days(spark):
+    rows = [("a", dt.date(2024, 1, 1 + 7 * i), 0.01 * i, 10.0) for i in range(4)]
+    frame = spark.createDataFrame(rows, "coin_id string, date date, daily_return double, price double")
+    assert next_day_return_forecast(frame).first()["n_pairs"] == 0
+
+
+def test_drawdown_spans_the_last_peak_before_the_deepest_fall(spark):
+    rows = [("a", 1, 10.0), ("a", 2, 20.0), ("a", 3, 20.0), ("a", 5, 5.0), ("a", 6, 5.0), ("a", 7, 30.0), ("b", 1, 1.0), ("b", 2, 2.0), ("c", 1, None), ("a", 3, 1.0)]
+    frame = spark.createDataFrame([(c, dt.date(2024, 1, d), p) for c, d, p in rows], "coin_id string, date date, price double")
+    day = lambda d: dt.date(2024, 1, d)
+    assert sorted(map(tuple, asset_drawdown(frame).collect())) == [("a", 75.0, day(3), 20.0, day(5), 5.0), ("b", 0.0, None, None, None, None)]
+
+
+def test_series_gaps_reach_to_the_newest_day_of_all(spark):
+    frame = prices(spark, [(c, dt.datetime(2024, 1, d, 3), None, 1.0, 1.0) for c, d in (("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", 9))])
+    day = lambda d: dt.date(2024, 1, d)
+    assert sorted(map(tuple, series_gaps(frame).collect())) == [("a", day(2), day(3), 2, False), ("a", day(5), day(9), 5, True), ("b", day(3), day(8), 6, False)]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.candles import daily_candles
 from marketframe.operators.clean import clean_daily_series
-from marketframe.schemas import MARKET_TICKS
+from marketframe.schemas import ASSET_UNIVERSE, CHART_PAYLOADS, MARKET_TICKS
 from marketframe.sources.payloads import align_parsed, parse_payloads, usable_payloads
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import TableStore, read_table
 from marketframe.streaming import jobs as streams
 from tests.conftest import data_dir
 
@@ -69,3 +72,35 @@ def test_stream_payload_ticks_counts_each_usable_row_once(spark, scratch):
     want = align_parsed(usable_payloads(payloads.dropDuplicates(), universe))
     assert rows(got) == rows(want)
     assert parse_payloads(payloads).count() == payloads.count()
+
+
+@pytest.mark.parametrize("stop", [False, True])
+def test_daily_load_does_not_depend_on_how_payloads_arrive(spark, scratch, stop):
+    universe = spark.createDataFrame([(c, c, c, True, None, None) for c in "ab"], ASSET_UNIVERSE)
+    day = lambda value: [[JAN1 + i * DAY, value + i] for i in range(4)]
+    # Market charts made up for the test.
+    texts = [(c, "usd", datetime(2024, 1, 5), json.dumps(dict.fromkeys(("prices", "market_caps", "total_volumes"), day(v)))) for c, v in (("a", 1.0), ("b", 5.0))]
+    results = []
+    for files in (1, 2, None):
+        root = os.path.join(scratch, f"{files}-{stop}")
+        source, store = f"{root}/landing", TableStore(f"{root}/store")
+        for text in texts:
+            spark.createDataFrame([text], CHART_PAYLOADS).coalesce(1).write.mode("append").parquet(source)
+            if stop and text is texts[0]:
+                streams.collect_payloads(spark, source, f"{root}/ckpt-payloads", f"{root}/ckpt", files)
+        log = streams.daily_stream_load(
+            spark, source, universe, store, f"{root}/log", f"{root}/ckpt", as_of="2024-01-05 00:00:00", files_per_batch=files
+        )
+        assert {r["prices_appended"] for r in log.collect()} == {8}
+        again = streams.daily_stream_append(spark, source, universe, store, f"{root}/log", f"{root}/ckpt")
+        assert again is None
+        results.append((rows(store.read(spark, "prices")), rows(store.read(spark, "metrics"))))
+    assert results[0] == results[1] == results[2] and len(results[0][0]) == 8
+
+
+def test_daily_load_fails_when_nothing_usable_arrived(spark, scratch):
+    universe = spark.createDataFrame([("a", "a", "a", True, None, None)], ASSET_UNIVERSE)
+    # A broken payload made for the test.
+    spark.createDataFrame([("a", "usd", datetime(2024, 1, 5), "{")], CHART_PAYLOADS).write.parquet(f"{scratch}/landing")
+    with pytest.raises(streams.NothingUsableError):
+        streams.daily_stream_load(spark, f"{scratch}/landing", universe, TableStore(f"{scratch}/store"), f"{scratch}/log", f"{scratch}/ckpt")
