@@ -23,7 +23,8 @@ from marketframe.llm.hashing import RollingHash
 BLANK = "▁"
 NO_EDGE = np.int32(2**31 - 1)
 LATTICE_LETTERS = 200_000
-KNOWN_WORDS = 1_000_000
+# A task holds the words of so many letters at once, and remembers so many words' ids.
+SLICE_LETTERS, KNOWN_WORDS = 2_000_000, 400_000
 
 
 def _letters(text: str) -> np.ndarray:
@@ -199,14 +200,21 @@ def _encoder(table: PieceTable):
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
-        for batch in batches:
-            split = [chunk.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in batch["text"]]
+
+        def pack(texts: list[str | None]) -> Iterator[np.ndarray]:
+            split = [chunk.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
             if len(known) > KNOWN_WORDS:
                 known.clear()
             fresh = [w for w in set().union(*split) if w not in known]
             known.update(zip(fresh, encode_words(table, fresh), strict=True))
-            packed = (b"".join([known[w] for w in words]) for words in split)
-            yield batch.assign(token_ids=[np.frombuffer(ids, dtype=np.int32) for ids in packed])
+            for words in split:
+                yield np.frombuffer(b"".join([known[w] for w in words]), dtype=np.int32)
+
+        for batch in batches:
+            texts = batch["text"].tolist()
+            cuts = np.cumsum([len(t or "") for t in texts]) // SLICE_LETTERS
+            slices = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(cuts)) + 1)
+            yield batch.assign(token_ids=[ids for part in slices for ids in pack([texts[i] for i in part])])
 
     return encode
 
