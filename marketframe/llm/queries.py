@@ -15,7 +15,7 @@ from marketframe.llm.personal_data import KINDS, personal_data, span_list
 from marketframe.llm.quality import score_quality
 from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
-from marketframe.llm.tokenizing import decode_documents, encode_documents
+from marketframe.llm.tokenizing import round_trips
 from marketframe.llm.toxicity import score_toxicity
 
 
@@ -111,8 +111,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of each text, and whether they decode to the same text."""
-    rows = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_documents(encode_documents(rows, model_path()), model_path())
-    return decoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("round_trip")
-    )
+    encoded = round_trips(documents(spark, folder), model_path())
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")

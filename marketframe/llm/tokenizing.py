@@ -213,8 +213,8 @@ def _encoder(table: PieceTable):
         for batch in batches:
             texts = batch["text"].tolist()
             cuts = np.cumsum([len(t or "") for t in texts]) // SLICE_LETTERS
-            slices = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(cuts)) + 1)
-            yield batch.assign(token_ids=[ids for part in slices for ids in pack([texts[i] for i in part])])
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(cuts)) + 1):
+                yield batch.iloc[part].assign(token_ids=list(pack([texts[i] for i in part])))
 
     return encode
 
@@ -233,6 +233,22 @@ def _decoder(table: PieceTable):
     return decode
 
 
+def round_trips(documents: DataFrame, model_path: str) -> DataFrame:
+    """Encode and decode in one pass: doc_id, token_ids and round_trip, whether the ids spell the text.
+
+    They do unless the text holds the model's own sign for a blank.  NULL texts count as empty.
+    """
+    table = PieceTable.read(model_path)
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _decoder(table)(_encoder(table)(batches)):
+            same = batch["decoded"] == batch["text"].fillna("")
+            yield batch[["doc_id", "token_ids"]].assign(round_trip=same)
+
+    schema = StructType([documents.schema["doc_id"]]).add("token_ids", ArrayType(IntegerType())).add("round_trip", "boolean")
+    return documents.select("doc_id", "text").mapInPandas(both, schema)
+
+
 def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     """Add ``token_ids``: the piece ids of ``text`` by the model at ``model_path``.
 
