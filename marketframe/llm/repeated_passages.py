@@ -27,7 +27,7 @@ REACH = PASSAGE - CORE
 BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 1_200_000
 BINS_PER_TASK = 4
 REPEAT, PART = 0, 1
-COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.uint8}
+COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.int32}
 SPANS = "kind int, doc_id long, starts array<int>, ends array<int>"
 
 Rows = dict[str, np.ndarray]
@@ -62,7 +62,7 @@ def sampled_suffixes(docs: np.ndarray, texts: list[bytes]) -> Rows:
     return {
         "core": hashes.slices(at, at + CORE),
         "around": hashes.slices(start, end) + (at - start).astype(np.uint64),
-        "doc": docs[text], "start": (start - begin).astype(np.int32), "size": (end - start).astype(np.uint8),
+        "doc": docs[text], "start": (start - begin).astype(np.int32), "size": (end - start).astype(np.int32),
     }
 
 
@@ -107,30 +107,35 @@ def compare(rows: Rows, local: bool) -> tuple[Rows, Rows, Rows]:
     return take(~context & ~same_place), take(part), take(rest)
 
 
-def _merged(kind: int, rows: Rows) -> pd.DataFrame:
-    """Spans by document, with overlapping and touching ones joined."""
+def _joined(rows: Rows) -> Rows:
+    """The rows' spans in order, with overlapping and touching ones of a document as one."""
     order = np.lexsort((rows["start"], rows["doc"]))
     doc, start = rows["doc"][order], rows["start"][order].astype(np.int64)
-    end = start + rows["size"][order]
+    if not len(doc):
+        return rows
     first = np.concatenate(([True], doc[1:] != doc[:-1]))
     lift = (np.cumsum(first) - 1) << 33
-    reach = np.maximum.accumulate(end + lift)
-    head = np.concatenate(([True], (start + lift)[1:] > reach[:-1]))
-    heads = np.flatnonzero(head)
+    reach = np.maximum.accumulate(start + rows["size"][order] + lift)
+    heads = np.flatnonzero(np.concatenate(([True], (start + lift)[1:] > reach[:-1])))
     tails = np.concatenate((heads[1:], [len(doc)])) - 1
-    starts, ends = start[heads], (reach - lift)[tails]
-    cuts = np.flatnonzero(np.concatenate(([True], doc[heads][1:] != doc[heads][:-1])))
+    size = (reach - lift)[tails] - start[heads]
+    none = np.zeros(len(heads), np.uint64)
+    return {"core": none, "around": none, "doc": doc[heads], "start": start[heads].astype(np.int32), "size": size.astype(np.int32)}
+
+
+def _by_document(kind: int, rows: Rows) -> pd.DataFrame:
+    rows = _joined(rows)
+    cuts = np.flatnonzero(np.concatenate(([True], rows["doc"][1:] != rows["doc"][:-1])))
     return pd.DataFrame({
-        "kind": kind, "doc_id": doc[heads][cuts],
-        "starts": [x.astype(np.int32) for x in np.split(starts, cuts[1:])],
-        "ends": [x.astype(np.int32) for x in np.split(ends, cuts[1:])],
+        "kind": kind, "doc_id": rows["doc"][cuts],
+        "starts": np.split(rows["start"], cuts[1:]), "ends": np.split(rows["start"] + rows["size"], cuts[1:]),
     })
 
 
 def _packed(rows: Rows, known: list[Rows], bins: int) -> Iterator[pd.DataFrame]:
     """Rows dealt into bins by core, and settled ones into bins by document."""
     for kind, settled in enumerate((None, *known)):
-        part = rows if settled is None else settled
+        part = rows if settled is None else _joined(settled)
         if not len(part["doc"]):
             continue
         key = part["core"] if settled is None else part["doc"].astype(np.uint64)
@@ -183,7 +188,7 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
         repeats, parts, _ = compare(_unpacked(held[-1]), local=False)
         both = [{c: np.concatenate((found[c], known[c])) for c in COLUMNS}
                 for found, known in ((repeats, _unpacked(held[REPEAT])), (parts, _unpacked(held[PART])))]
-        yield from _packed(_unpacked([]), both, bins)
+        yield from _packed(_unpacked([]), both, tasks)
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, list[bytes]] = {REPEAT: [], PART: []}
@@ -192,7 +197,7 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
                 held[kind].append(data)
         for kind, parts in held.items():
             if parts:
-                yield _merged(kind, _unpacked(parts))
+                yield _by_document(kind, _unpacked(parts))
 
     packed = "bin int, kind int, data binary"
     settled = rows.mapInPandas(deal, packed).repartition(tasks, "bin").mapInPandas(settle, packed)
@@ -211,7 +216,7 @@ def _passages(batch: pd.DataFrame) -> Iterator[Rows]:
         value = RollingHash(data).slices(at, at + PASSAGE)
         yield {
             "core": value, "around": np.zeros(len(at), np.uint64), "doc": np.full(len(at), doc, np.int64),
-            "start": at.astype(np.int32), "size": np.full(len(at), PASSAGE, np.uint8),
+            "start": at.astype(np.int32), "size": np.full(len(at), PASSAGE, np.int32),
         }
 
 
