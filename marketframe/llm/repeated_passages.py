@@ -25,7 +25,6 @@ from marketframe.llm.staging import Staging
 PASSAGE, CORE = 100, 30
 REACH = PASSAGE - CORE
 BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 1_200_000
-BINS_PER_TASK = 4
 REPEAT, PART = 0, 1
 COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.int32}
 SPANS = "kind int, doc_id long, starts array<int>, ends array<int>"
@@ -140,7 +139,8 @@ def _packed(rows: Rows, known: list[Rows], bins: int) -> Iterator[pd.DataFrame]:
             continue
         key = part["core"] if settled is None else part["doc"].astype(np.uint64)
         home = (key % np.uint64(bins)).astype(np.int64)
-        order = np.argsort(home, kind="stable")
+        # In the order of texts, the columns of a bin compress well.
+        order = np.lexsort((part["start"], part["doc"], home))
         cuts = np.searchsorted(home[order], np.arange(bins + 1))
         used = [i for i in range(bins) if cuts[i] < cuts[i + 1]]
         data = [b"".join(part[c][order[cuts[i] : cuts[i + 1]]].tobytes() for c in COLUMNS) for i in used]
@@ -160,7 +160,6 @@ def _unpacked(parts: list[bytes]) -> Rows:
 
 def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Rows]], tasks: int) -> DataFrame:
     """Compare the rows that ``read`` finds, first within each task, then across tasks."""
-    bins = tasks * BINS_PER_TASK
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
@@ -168,7 +167,7 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
         def flush() -> Iterator[pd.DataFrame]:
             rows = {c: np.concatenate([h.pop(c) for h in held]) for c in COLUMNS}
             repeats, parts, rest = compare(rows, local=True)
-            yield from _packed(rest, [repeats, parts], bins)
+            yield from _packed(rest, [repeats, parts], tasks)
 
         for batch in batches:
             for found in read(batch):
@@ -200,8 +199,8 @@ def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Row
                 yield _by_document(kind, _unpacked(parts))
 
     packed = "bin int, kind int, data binary"
-    settled = rows.mapInPandas(deal, packed).repartition(tasks, "bin").mapInPandas(settle, packed)
-    return settled.repartition(tasks, "bin").mapInPandas(gather, SPANS)
+    settled = rows.mapInPandas(deal, packed).repartitionById(tasks, "bin").mapInPandas(settle, packed)
+    return settled.repartitionById(tasks, "bin").mapInPandas(gather, SPANS)
 
 
 def _passages(batch: pd.DataFrame) -> Iterator[Rows]:
