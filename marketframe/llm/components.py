@@ -19,9 +19,8 @@ def connected_components(links: DataFrame, staging: Staging, label: str = "links
     """
     ends = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = staging.save(ends.distinct(), f"{label}-0")
-    state = _digest(edges)
     step = 0
-    while state[0]:
+    while not _only_stars(edges):
         step += 1
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy(F.col("node").alias("hub")).agg(F.min("other").alias("smallest"))
@@ -33,15 +32,16 @@ def connected_components(links: DataFrame, staging: Staging, label: str = "links
         )
         moved = large.join(least, F.col("high") == F.col("hub")).where("low <> smallest").select("low", "smallest")
         small = moved.union(least.select("hub", "smallest")).toDF("high", "low").distinct()
-        previous, edges = state, staging.save(small, f"{label}-{step}")
-        state = _digest(edges)
+        edges = staging.save(small, f"{label}-{step}")
         staging.drop(f"{label}-{step - 1}", f"{label}-large-{step}", f"{label}-mid-{step}", f"{label}-small-{step}")
-        if state == previous:
-            break
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
 
 
-def _digest(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs below one other node at most, and has then none below itself."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        edges.select("low", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return not counts.agg(F.count_if(F.col("above") + F.col("below") > 1)).first()[0]
