@@ -164,8 +164,14 @@ def dq_suite_daily(
 def enforce_report(report: DataFrame) -> list:
     """Raise ``QualityGateError`` at the first failing check, in report order.
 
-    Returns the collected report rows (a handful) when nothing fails.
+    Returns the collected report rows (a handful) when nothing fails.  A list of repeated keys
+    has no status: any row fails, and the error shows five.
     """
+    if "status" not in report.columns:
+        rows = report.limit(5).collect()
+        if rows:
+            raise QualityGateError(f"repeated keys, such as {rows[0].asDict()}", rows)
+        return rows
     rows = report.collect()
     for row in rows:
         if row["status"] == "fail":
@@ -175,6 +181,13 @@ def enforce_report(report: DataFrame) -> list:
     return rows
 
 
+def gated(report: DataFrame, gate: bool) -> DataFrame:
+    """The report itself; with ``gate``, a failing check raises first."""
+    if gate:
+        enforce_report(report)
+    return report
+
+
 DQ_SUITE_BASIC_SQL = """
 WITH k AS (SELECT coin, price_timestamp, COUNT(*) AS n FROM asset_prices GROUP BY ALL),
 p AS (SELECT (SELECT COUNT(*) FILTER (WHERE coin IS NULL OR price_timestamp IS NULL OR price IS NULL) FROM asset_prices) AS nk,

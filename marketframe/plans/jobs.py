@@ -4,7 +4,8 @@
 ``<name>/``).  Jobs whose purpose is to write a table write it under
 ``output_dir`` (default: a fresh folder inside the cluster's shared
 ``spark.checkpoint.dir``) and return what they wrote, read back.
-Trailing-period jobs take ``as_of`` (default: now, UTC).
+Trailing-period jobs take ``as_of`` (default: now, UTC).  Quality checks return their
+report; with ``gate`` a failing check raises ``QualityGateError``.
 """
 
 from __future__ import annotations
@@ -258,44 +259,44 @@ def verify_report(spark: SparkSession, data_dir: str, coin: str = lookups.DEFAUL
 # ------------------------------------------------------------------ quality checks
 
 
-def dq_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_null_keys(_t(spark, data_dir, "asset_prices"))
+def dq_null_keys(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_null_keys(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_null_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_null_measures(_t(spark, data_dir, "asset_prices"))
+def dq_null_measures(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_null_measures(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_duplicate_keys(_t(spark, data_dir, "asset_prices"))
+def dq_duplicate_keys(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_duplicate_keys(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_duplicate_groups(_t(spark, data_dir, "asset_prices"))
+def dq_duplicate_groups(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_duplicate_groups(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_freshness(spark: SparkSession, data_dir: str, as_of: AsOf = None, max_days_lag: int = 2) -> DataFrame:
-    return quality.dq_freshness(_t(spark, data_dir, "asset_prices"), as_of, max_days_lag)
+def dq_freshness(spark: SparkSession, data_dir: str, as_of: AsOf = None, max_days_lag: int = 2, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_freshness(_t(spark, data_dir, "asset_prices"), as_of, max_days_lag), gate)
 
 
-def dq_freshness_elapsed(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.dq_freshness_elapsed(_t(spark, data_dir, "asset_prices"), as_of)
+def dq_freshness_elapsed(spark: SparkSession, data_dir: str, as_of: AsOf = None, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_freshness_elapsed(_t(spark, data_dir, "asset_prices"), as_of), gate)
 
 
-def dq_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_not_empty(_t(spark, data_dir, "asset_prices"))
+def dq_not_empty(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_not_empty(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_asset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_asset_coverage(_t(spark, data_dir, "asset_prices"))
+def dq_asset_coverage(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_asset_coverage(_t(spark, data_dir, "asset_prices")), gate)
 
 
-def dq_suite_basic(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.dq_suite_basic(_t(spark, data_dir, "asset_prices"), as_of)
+def dq_suite_basic(spark: SparkSession, data_dir: str, as_of: AsOf = None, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_suite_basic(_t(spark, data_dir, "asset_prices"), as_of), gate)
 
 
-def dq_suite_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.dq_suite_daily(_t(spark, data_dir, "asset_prices"), as_of)
+def dq_suite_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None, gate: bool = False) -> DataFrame:
+    return quality.gated(quality.dq_suite_daily(_t(spark, data_dir, "asset_prices"), as_of), gate)
 
 
 # ------------------------------------------------------------------ loads

@@ -87,8 +87,8 @@ ASSET_DAILY = _schema(
 
 # The three pair lists of a market-chart payload, each a list of [epoch_ms, value].
 PAYLOAD_LISTS = ["prices", "market_caps", "total_volumes"]
-PAYLOAD_TEXT = StructType([StructField(k, StringType(), True) for k in PAYLOAD_LISTS])
-PAIR_LIST = ArrayType(ArrayType(DoubleType(), True), True)
+PAIR_TEXTS = ArrayType(ArrayType(StringType(), True), True)
+PAYLOAD_DOCS = ArrayType(StructType([StructField(k, PAIR_TEXTS, True) for k in PAYLOAD_LISTS]), True)
 
 TICKS_EXTRACTED = _schema(
     ("coin_id", StringType()),

@@ -2,8 +2,8 @@
 
 A landed row is ``(coin_id, vs_currency, fetched_at, payload)`` where the
 payload is the JSON text of a market-chart response holding three lists of
-``[epoch_ms, value]`` pairs.  Decoding is built-in JSON functions only: the
-object check, the raw text of each list, and a typed parse of each list.
+``[epoch_ms, value]`` pairs.  Decoding is one typed parse with built-in JSON
+functions.
 
 Alignment groups the points of all three lists by (landed row, timestamp);
 the key spreads one payload's points over many partitions, and copies of a
@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.schemas import PAIR_LIST, PAYLOAD_LISTS, PAYLOAD_TEXT
+from marketframe.schemas import PAYLOAD_DOCS, PAYLOAD_LISTS
 
 QUOTE_CURRENCY = "usd"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Rejection reasons, in the order the rules are applied.
 REASONS = ["untracked", "currency", "null_payload", "invalid_json", "missing_list", "empty_prices"]
 # Output series names of the three payload lists.
@@ -26,14 +27,16 @@ SERIES = {"prices": "prices", "market_caps": "market_caps", "total_volumes": "to
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``is_object`` and one typed pair list per key (NULL when not a list)."""
-    doc = F.from_json("payload", PAYLOAD_TEXT)
-    staged = payloads.withColumn("_doc", doc).withColumn(
-        "is_object", F.json_object_keys("payload").isNotNull()
-    )
-    lists = {
-        f"{k}_list": F.when(F.col("is_object"), F.from_json(F.col(f"_doc.{k}"), PAIR_LIST)) for k in PAYLOAD_LISTS
-    }
+    """Add ``is_object`` and one list of number pairs per key (NULL when not a list of lists).
+
+    Each text is parsed as the only element of a JSON list, so text after the object makes it
+    invalid.  A value in a pair that is no number becomes NULL.
+    """
+    docs = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), PAYLOAD_DOCS, STRICT_JSON)
+    doc = F.when(F.size(docs) == 1, F.get(docs, F.lit(0)))
+    staged = payloads.withColumn("_doc", doc).withColumn("is_object", F.col("_doc").isNotNull())
+    numbers = lambda pair: F.transform(pair, lambda x: x.try_cast("double"))
+    lists = {f"{k}_list": F.transform(F.col(f"_doc.{k}"), numbers) for k in PAYLOAD_LISTS}
     return staged.withColumns(lists).drop("_doc")
 
 

@@ -19,18 +19,20 @@ from pyspark.sql.types import StructType
 from marketframe.schemas import ASSET_METRICS, ASSET_PRICES, TABLE_SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` inside ``folder``: ``name.parquet`` or ``name``."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
-        return single
-    return os.path.join(folder, name)
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a known table from ``folder`` with its declared schema."""
-    schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    """Read a known table, stored as ``name.parquet`` or ``name``, with its declared schema."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    try:
+        return reader.parquet(os.path.join(folder, f"{name}.parquet"))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+    return reader.parquet(os.path.join(folder, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,8 +82,8 @@ class TableStore:
         """The table's rows; an empty frame when it was never written."""
         try:
             return spark.read.schema(self.schema(name)).parquet(self.location(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        except AnalysisException as error:
+            if is_missing_path(error):
                 return spark.createDataFrame([], self.schema(name))
             raise
 

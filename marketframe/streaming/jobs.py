@@ -24,7 +24,7 @@ from marketframe.plans.loads import LoadResult, incremental_load
 from marketframe.schemas import CHART_PAYLOADS, MARKET_TICKS, TICKS_EXTRACTED
 from marketframe.sources.payloads import align_parsed, payload_validation, usable_payloads
 from marketframe.sources.tables import TableStore
-from marketframe.streaming.upsert import read_partitioned, read_table_or_empty, upsert_by_key
+from marketframe.streaming.upsert import read_current, read_table_or_empty, write_changes
 
 AsOf = str | datetime | None
 
@@ -105,21 +105,21 @@ def stream_daily_candles(
     """Maintain daily candles from landed tick files; returns the candle table.
 
     Copies are dropped by ``seq`` in the dedup state, candles are a keyed
-    streaming aggregation in update mode, and each batch's changed candles are
-    upserted by (coin_id, date).  No watermark: rows weeks late still count.
+    streaming aggregation in update mode, and the newest candle of each
+    (coin_id, date) counts.  No watermark: rows weeks late still count.
     """
     ticks = candle_ticks(_ticks_stream(spark, source_dir, files_per_batch))
     candles = ticks.dropDuplicates(["seq"]).groupBy("coin_id", "date").agg(*candle_aggregates(True))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table_dir, ["coin_id", "date"], CANDLES)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_dir, batch_id)
 
     _run(
         candles.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
+        .foreachBatch(keep)
     )
-    return read_partitioned(spark, table_dir, CANDLES).drop("month")
+    return read_current(spark, table_dir, ["coin_id", "date"], CANDLES)
 
 
 # ---------------------------------------------------------------- clean daily series
@@ -146,15 +146,15 @@ def stream_clean_ticks(
         *[F.min_by(c, "seq").alias(c) for c in MEASURES],
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table_dir, ["coin_id", "date"], FIRST_TICKS)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_dir, batch_id)
 
     _run(
         first.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
+        .foreachBatch(keep)
     )
-    chosen = read_partitioned(spark, table_dir, FIRST_TICKS)
+    chosen = read_current(spark, table_dir, ["coin_id", "date"], FIRST_TICKS)
     complete = None
     for c in MEASURES:
         ok = ~is_missing(c)

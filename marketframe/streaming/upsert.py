@@ -1,11 +1,8 @@
-"""Keyed upserts of micro-batch results into a month-partitioned Parquet table.
-
-Without a transactional table format, an upsert is: read the table's rows in
-the months the batch touches (partition pruning), drop the keys the batch
-replaces, add the batch rows, stage the result, then overwrite just those month
-partitions (dynamic partition overwrite).  Staging keeps the overwrite from
-deleting files the same plan still reads.  Re-running a batch after a failure
-recomputes the same rows, so the upsert is idempotent and the stream exactly-once.
+"""Tables kept current by a stream: a log of changed rows, of which the newest of each key counts.
+
+Each micro-batch writes the changed rows to a folder of its own and touches no other.  A batch
+that is replayed after a crash replaces its own folder, so rows are neither lost nor repeated.
+A table's folder belongs to one checkpoint, whose batch numbers order the changes.
 """
 
 from __future__ import annotations
@@ -13,51 +10,30 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marketframe.sources.tables import fresh_dir
+from marketframe.sources.tables import is_missing_path
 
-PARTITION = "month"
+BATCH = "batch_id"
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of the Parquet table at ``path`` (empty if it was never written)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as error:
+        if is_missing_path(error):
             return spark.createDataFrame([], schema)
         raise
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of a month-partitioned table, with its ``month`` column."""
-    full = StructType(list(schema.fields) + [StructField(PARTITION, DateType(), True)])
-    return read_table_or_empty(spark, path, full)
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    schema: StructType,
-    date_col: str = "date",
-) -> None:
-    """Replace rows of ``path`` that share ``keys`` with ``updates``; add the rest."""
-    batch = updates.select(*schema.fieldNames()).withColumn(PARTITION, F.trunc(date_col, "month"))
-    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-    if not months:
-        return
-    current = read_partitioned(spark, path, schema).filter(F.col(PARTITION).isin(months))
-    kept = current.join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch)
-    staging = fresh_dir(spark, "upsert-stage")
-    merged.write.partitionBy(PARTITION).parquet(staging)
-    staged = read_partitioned(spark, staging, schema)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Log a micro-batch's new and changed rows."""
+    changes.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The newest row of each key."""
+    log = read_table_or_empty(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), BATCH).alias("row"))
+    return newest.select("row.*")

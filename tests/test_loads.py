@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marketframe.operators.clean import clean_daily_series
 from marketframe.operators.indexing import batch_row_index
 from marketframe.operators.quality import QualityGateError
-from marketframe.plans import loads
+from marketframe.plans import jobs, loads
+from marketframe.schemas import ASSET_PRICES
 from marketframe.sources.tables import TableStore, read_table
 from tests.conftest import data_dir
 
@@ -165,3 +166,19 @@ def test_pipeline_in_both_modes_and_table_creation(spark, scratch):
     inc = loads.run_pipeline(spark, more, universe(spark, "a"), store, incremental=True, as_of="2024-01-04 12:00:00",
                              preview=False)
     assert [r["price_timestamp"].day for r in inc.prices.collect()] == [4]
+
+
+def test_every_check_can_fail_a_run(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    row = (0, "a", day, 1.0, 1.0, 1.0)
+    stores = {"good": [row], "bad": [row, row, (1, "b", day, None, None, None)], "none": []}
+    for name, rows in stores.items():
+        spark.createDataFrame(rows, ASSET_PRICES).write.parquet(f"{scratch}/{name}/asset_prices")
+    late, now = {"as_of": "2024-02-01 00:00:00"}, {"as_of": "2024-01-02 00:00:00"}
+    cases = [(jobs.dq_null_keys, "bad", {}, {}), (jobs.dq_null_measures, "bad", {}, {}), (jobs.dq_duplicate_keys, "bad", {}, {}),
+             (jobs.dq_duplicate_groups, "bad", {}, {}), (jobs.dq_not_empty, "none", {}, {}),
+             (jobs.dq_freshness, "good", late, now), (jobs.dq_freshness_elapsed, "good", late, now)]
+    for check, failing, options, fine in cases:
+        check(spark, f"{scratch}/good", gate=True, **fine)
+        with pytest.raises(QualityGateError):
+            check(spark, f"{scratch}/{failing}", gate=True, **options)

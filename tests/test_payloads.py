@@ -137,3 +137,11 @@ def test_skips_bad_payloads_and_keeps_good_ones(spark):
     ticks = sorted(tuple(r) for r in pl.extract_ticks(payloads, universe)
                    .select("timestamp", "price", "volume", "market_cap", "seq", "volume_pos", "market_cap_pos").collect())
     assert ticks == [(1000, 1.5, 5.0, 10.0, 0, 0, 0), (1000, 1.5, 5.0, 11.0, 0, 0, 1), (2000, 2.5, None, None, 1, None, None)]
+
+
+def test_strict_payloads(spark):
+    # Payload texts made up for the test: trailing text, a list given as a string, text in a pair.
+    texts = ['{"prices":[[1,2]]} xx', '{"prices":"[[1,2]]","market_caps":[[1,2]]}', '{"prices":[[1,"x"],[2,3]]}', None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, payload string")
+    got = {r["id"]: (r["is_object"], r["prices_list"]) for r in pl.parse_payloads(frame).collect()}
+    assert got == {0: (False, None), 1: (True, None), 2: (True, [[1.0, None], [2.0, 3.0]]), 3: (False, None)}

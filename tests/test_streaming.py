@@ -15,6 +15,7 @@ from marketframe.schemas import ASSET_UNIVERSE, CHART_PAYLOADS, MARKET_TICKS
 from marketframe.sources.payloads import align_parsed, parse_payloads, usable_payloads
 from marketframe.sources.tables import TableStore, read_table
 from marketframe.streaming import jobs as streams
+from marketframe.streaming.upsert import read_current, write_changes
 from tests.conftest import data_dir
 
 DAY = 86_400_000
@@ -104,3 +105,13 @@ def test_daily_load_fails_when_nothing_usable_arrived(spark, scratch):
     spark.createDataFrame([("a", "usd", datetime(2024, 1, 5), "{")], CHART_PAYLOADS).write.parquet(f"{scratch}/landing")
     with pytest.raises(streams.NothingUsableError):
         streams.daily_stream_load(spark, f"{scratch}/landing", universe, TableStore(f"{scratch}/store"), f"{scratch}/log", f"{scratch}/ckpt")
+
+
+def test_newest_change_of_a_key_counts_and_replays_change_nothing(spark, scratch):
+    table, shape = f"{scratch}/table", "k string, v int"
+    schema = spark.createDataFrame([], shape).schema
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), ("c", 2)]]
+    for number in (0, 1, 1):
+        write_changes(spark.createDataFrame(batches[number], shape), table, number)
+    got = {tuple(r) for r in read_current(spark, table, ["k"], schema).collect()}
+    assert got == {("a", 2), ("b", 1), ("c", 2), (None, 1)}
