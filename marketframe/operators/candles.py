@@ -20,7 +20,8 @@ def candle_aggregates(distinct_ticks: bool) -> list:
     copies share a seq, so they never change open, close, high or low, and
     ``n_ticks`` counts distinct seq values unless the input is already distinct.
     """
-    order = F.struct("timestamp", "seq")
+    # One number orders by timestamp, then seq, and lets Spark aggregate by hash.
+    order = F.col("timestamp").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("seq").cast("decimal(19,0)")
     n = F.count("*") if distinct_ticks else F.count_distinct("seq")
     return [
         F.min_by("price", order).alias("open"),
