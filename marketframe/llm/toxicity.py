@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.staging import Staging
 
-WORD = r"[\p{L}\p{M}]+"
+MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
+# Letters with the combining marks that stand on or between them.
+WORD = re.compile(rf"[^\W\d_]+(?:[{MARKS}]+[^\W\d_]*)*")
 TRAINING_ROWS, MOST_TERMS, LEAST_CONTEXTS = 30_000, 2_000, 3
 FUZZY_LENGTH = 5
 WINDOW = 60
@@ -67,15 +71,19 @@ class LexiconAutomaton:
         return min(found)[::-1] if found else None
 
 
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[["label"]].assign(words=[WORD.findall((text or "").lower()) for text in batch["text"]])
+
+
 def learn_terms(texts: DataFrame) -> DataFrame:
     """Terms that mark toxic texts: columns term and weight (log odds), at most 2,000.
 
     ``texts`` has doc_id, text and label.  A term must stand after many different words, so words that
     only occur in copies of one text do not count, and mostly in toxic texts.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     after = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.when(i > 0, F.xxhash64(F.col("words")[i - 1])).otherwise(0).alias("before")))
-    found = texts.select("label", words.alias("words")).select("label", F.explode(after).alias("w"))
+    found = texts.select("label", "text").mapInPandas(_split, "label int, words array<string>").select("label", F.explode(after).alias("w"))
     contexts = found.select("label", "w.*").groupBy("term", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("least"))
     counts = contexts.groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("least")).alias("clean")
@@ -94,12 +102,11 @@ def _findings(terms: dict[str, float]):
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton, known = LexiconAutomaton(list(terms)), {}
-        letters = re.compile(r"[^\W\d_]+")
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 text = (text or "").lower()
-                words = letters.findall(text)
+                words = WORD.findall(text)
                 if len(known) > 500_000:
                     known.clear()
                 hits = {}
@@ -110,7 +117,9 @@ def _findings(terms: dict[str, float]):
                         hits[word] = known[word]
                 row = [0.0, 0.0, 0.0, 0.0]
                 if hits:
-                    for place in re.finditer(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, hits)) + r")(?![^\W\d_])", text):
+                    for place in WORD.finditer(text):
+                        if place[0] not in hits:
+                            continue
                         term, edits = hits[place[0]]
                         before, after = text[max(0, place.start() - WINDOW) : place.start()], text[place.end() : place.end() + WINDOW]
                         quoted = (QUOTES.search(before) and QUOTES.search(after)) or REPORTING.search(before)

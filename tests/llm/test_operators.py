@@ -241,6 +241,14 @@ def test_toxicity_is_learned_and_catches_misspellings(spark):
     assert scores[900] == scores[901] < 0.3
 
 
+def test_toxic_words_keep_their_combining_marks(spark):
+    # A made-up insult in Devanagari and one with a decomposed accent; each has a mark inside.
+    for term in ("गंदाशब्द", "grobwo\u0301rt"):
+        docs, labels = _labelled(spark, lambda words, rng, term=term: words[:5] + [term] + words[5:])
+        scores = {r["doc_id"]: r["score"] for r in score_toxicity(spark, docs, labels, learn=F.col("doc_id") % 4 != 2).collect()}
+        assert all((scores[i] > 0.5) == bool(i % 2) for i in range(400))
+
+
 def test_automaton_accepts_one_edit():
     automaton = LexiconAutomaton(["grobwort", "ab"])
     near = ["grobwort", "grobwor", "grobworte", "gropwort", "robwort", "xgrobwort"]
