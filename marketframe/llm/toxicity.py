@@ -6,6 +6,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,11 @@ REPORTING = re.compile(r"(?i)\b(?:said|says|called|quote[sd]?|the word|the term|
 
 
 class LexiconAutomaton:
-    """Accepts the words within one edit of a lexicon's terms.
+    """Accepts the words within one edit of a lexicon's terms; two neighbouring letters swapped are one edit.
 
     It is the Levenshtein automaton of one edit run along the trie of all terms at once.  A state is the
-    set of (trie node, edits) that the letters so far can reach; states and steps are built when first needed.
+    set of (trie node, edits, owed letter) that the letters so far can reach; a letter is owed between the
+    two of a swap.  States and steps are built when first needed.
     """
 
     def __init__(self, terms: list[str]):
@@ -42,23 +44,32 @@ class LexiconAutomaton:
                     self.children.append({})
                 node = self.children[node][letter]
             self.terms[node] = term
-        self.start = self._closed({(0, 0)})
+        self.start = self._closed({(0, 0, "")})
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
 
-    def _closed(self, places: set[tuple[int, int]]) -> frozenset:
+    def _closed(self, places: set[tuple[int, int, str]]) -> frozenset:
         """Add the places reached by leaving out the term's next letter."""
-        return frozenset(places | {(c, 1) for n, e in places if e == 0 for c in self.children[n].values()})
+        return frozenset(places | {(c, 1, "") for n, e, _ in places if e == 0 for c in self.children[n].values()})
 
     def _step(self, state: frozenset, letter: str) -> frozenset:
-        reached = {(self.children[n][letter], e) for n, e in state if letter in self.children[n]}
-        for node, edits in state:
+        reached = set()
+        for node, edits, owed in state:
+            if owed:
+                if letter == owed:
+                    reached.add((node, 1, ""))
+                continue
+            if letter in self.children[node]:
+                reached.add((self.children[node][letter], edits, ""))
             if edits == 0:
-                reached.add((node, 1))
-                reached.update((c, 1) for c in self.children[node].values())
+                reached.add((node, 1, ""))
+                for skipped, child in self.children[node].items():
+                    reached.add((child, 1, ""))
+                    if letter in self.children[child]:
+                        reached.add((self.children[child][letter], 1, skipped))
         return self._closed(reached)
 
-    def match(self, word: str) -> tuple[str, int] | None:
-        """The nearest term and its distance; short terms must match exactly."""
+    def match(self, word: str, short: bool = False) -> tuple[str, int] | None:
+        """The nearest term and its distance, long terms first; short terms must match exactly unless ``short``."""
         state = self.start
         for letter in word:
             steps = self.steps.setdefault(state, {})
@@ -67,8 +78,26 @@ class LexiconAutomaton:
             if not after:
                 return None
             state = after
-        found = [(e, self.terms[n]) for n, e in state if n in self.terms and (e == 0 or len(self.terms[n]) >= FUZZY_LENGTH)]
-        return min(found)[::-1] if found else None
+        ends = [(e, len(self.terms[n]) < FUZZY_LENGTH, self.terms[n]) for n, e, owed in state if n in self.terms and not owed]
+        edits, _, term = min((x for x in ends if short or x[0] == 0 or not x[1]), default=(0, False, None))
+        return (term, edits) if term else None
+
+    def find(self, token: str) -> list[tuple[int, int, str, int]]:
+        """Where terms stand in a text without blanks: start, end, term and distance, nearest terms first.
+
+        Besides its words, two words around a single digit or symbol are read as one, since that sign may
+        stand for a letter or split a term; more signs would be more than one edit.
+        """
+        words = [(0, len(token))] if token.isalpha() else [w.span() for w in WORD.finditer(token)]
+        spans = [(i, i, start, end) for i, (start, end) in enumerate(words)]
+        spans += [(i, i + 1, one[0], other[1]) for i, (one, other) in enumerate(pairwise(words)) if other[0] == one[1] + 1]
+        hits = [(*span, *hit) for span in spans if (hit := self.match(token[span[2] : span[3]], short=True))]
+        found, used = [], set()
+        for first, last, *hit in sorted(hits, key=lambda h: (h[5], len(h[4]) < FUZZY_LENGTH, h[0])):
+            if not used & {first, last}:
+                used |= {first, last}
+                found.append(tuple(hit))
+        return found
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,11 +123,15 @@ def learn_terms(texts: DataFrame) -> DataFrame:
     return terms.orderBy(F.desc(F.col("weight") * F.log("toxic")), "term").limit(MOST_TERMS)
 
 
+# Then, for each length of short terms, the misspelled ones and the misspelled ones in quotes.
 FINDINGS = ("direct", "quoted", "misspelled", "density")
 
 
 def _findings(terms: dict[str, float]):
-    """For each text, the weight of abuse, of quoted terms and of misspelled ones, and abuse by length."""
+    """For each text, the weight of abuse, of quoted terms and of misspelled ones, and abuse by length.
+
+    Many ordinary words are one edit from a short term, so what such a word tells is learned apart.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton, known = LexiconAutomaton(list(terms)), {}
@@ -106,25 +139,24 @@ def _findings(terms: dict[str, float]):
             rows = []
             for text in batch["text"]:
                 text = (text or "").lower()
-                words = WORD.findall(text)
+                tokens = text.split()
                 if len(known) > 500_000:
                     known.clear()
-                hits = {}
-                for word in set(words):
-                    if word not in known:
-                        known[word] = automaton.match(word)
-                    if known[word]:
-                        hits[word] = known[word]
-                row = [0.0, 0.0, 0.0, 0.0]
-                if hits:
-                    for place in WORD.finditer(text):
-                        if place[0] not in hits:
-                            continue
-                        term, edits = hits[place[0]]
-                        before, after = text[max(0, place.start() - WINDOW) : place.start()], text[place.end() : place.end() + WINDOW]
-                        quoted = (QUOTES.search(before) and QUOTES.search(after)) or REPORTING.search(before)
-                        row[1 if quoted else 2 if edits else 0] += terms[term]
-                    row[3] = (row[0] + row[2]) / len(words) ** 0.5
+                for token in set(tokens):
+                    if token not in known:
+                        known[token] = automaton.find(token)
+                row = [0.0] * (len(FINDINGS) + 2 * (FUZZY_LENGTH - 1))
+                if any(map(known.get, tokens)):
+                    for token in re.finditer(r"\S+", text):
+                        for start, end, term, edits in known[token[0]]:
+                            start, end = token.start() + start, token.start() + end
+                            before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
+                            quoted = bool((QUOTES.search(before) and QUOTES.search(after)) or REPORTING.search(before))
+                            if edits and len(term) < FUZZY_LENGTH:
+                                row[len(FINDINGS) + 2 * (len(term) - 1) + quoted] += terms[term]
+                            else:
+                                row[1 if quoted else 2 if edits else 0] += terms[term]
+                    row[3] = (row[0] + row[2]) / len(tokens) ** 0.5
                 rows.append(np.log1p(row))
             yield batch.drop(columns="text").assign(found=rows)
 

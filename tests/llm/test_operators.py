@@ -249,6 +249,26 @@ def test_toxic_words_keep_their_combining_marks(spark):
         assert all((scores[i] > 0.5) == bool(i % 2) for i in range(400))
 
 
+def test_toxicity_finds_signs_swaps_and_short_terms(spark):
+    # "grobwort" and "vuxy" are made-up insults; half of the texts hold "vuxy" only with a wrong letter.
+    def spoil(words, rng):
+        place = rng.randrange(8)
+        short = "vuxy"[:place] + rng.choice("fghijklmnopqrst") + "vuxy"[place + 1 :] if place < 4 else "vuxy"
+        return words[:5] + [short] + words[5:] + ["grobwort"] * (place % 2)
+
+    docs, labels = _labelled(spark, spoil)
+    texts = ["abc ecab deb", "abc gr0bwort deb", "abc x/grob*ort deb", "abc grobwotr deb", "abc vuxz deb", "abc vxuy deb", "abc v*xy deb"]
+    more = spark.createDataFrame(list(enumerate(texts, 1000)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(spark, docs.union(more), labels).where("doc_id >= 1000").collect()}
+    assert len(scores) == len(texts) and all(scores[i] > scores[1000] + 0.1 for i in scores if i > 1000)
+
+
+def test_automaton_takes_a_swap_as_one_edit():
+    automaton = LexiconAutomaton(["grobwort", "ab"])
+    assert [automaton.match(w) for w in ("rgobwort", "grobwotr", "gorbwotr")] == [("grobwort", 1)] * 2 + [None]
+    assert automaton.match("ba", short=True) == ("ab", 1)
+
+
 def test_automaton_accepts_one_edit():
     automaton = LexiconAutomaton(["grobwort", "ab"])
     near = ["grobwort", "grobwor", "grobworte", "gropwort", "robwort", "xgrobwort"]
