@@ -18,7 +18,7 @@ from marketframe.llm.staging import Staging
 MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
 # Letters with the combining marks that stand on or between them.
 WORD = re.compile(rf"[^\W\d_]+(?:[{MARKS}]+[^\W\d_]*)*")
-TRAINING_ROWS, MOST_TERMS, LEAST_CONTEXTS = 30_000, 2_000, 3
+TRAINING_ROWS, LEAST_CONTEXTS = 30_000, 3
 FUZZY_LENGTH = 5
 WINDOW = 60
 QUOTES = re.compile("[\"“”„«»‘’]|(?<!\\w)'|'(?!\\w)")
@@ -106,10 +106,11 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_terms(texts: DataFrame) -> DataFrame:
-    """Terms that mark toxic texts: columns term and weight (log odds), at most 2,000.
+    """Terms that mark toxic texts: columns term, toxic and weight (log odds).
 
     ``texts`` has doc_id, text and label.  A term must stand after many different words, so words that
-    only occur in copies of one text do not count, and mostly in toxic texts.
+    only occur in copies of one text do not count, and mostly in toxic texts.  All such terms are kept; the
+    number of texts bounds them.
     """
     after = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.when(i > 0, F.xxhash64(F.col("words")[i - 1])).otherwise(0).alias("before")))
     found = texts.select("label", "text").mapInPandas(_split, "label int, words array<string>").select("label", F.explode(after).alias("w"))
@@ -119,8 +120,7 @@ def learn_terms(texts: DataFrame) -> DataFrame:
     )
     share = texts.agg(F.avg("label")).first()[0] or 0.5
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
-    terms = counts.where(F.col("toxic") >= LEAST_CONTEXTS).select("term", "toxic", odds.alias("weight")).where("weight > 2.5")
-    return terms.orderBy(F.desc(F.col("weight") * F.log("toxic")), "term").limit(MOST_TERMS)
+    return counts.where(F.col("toxic") >= LEAST_CONTEXTS).select("term", "toxic", odds.alias("weight")).where("weight > 2.5")
 
 
 # Then, for each length of short terms, the misspelled ones and the misspelled ones in quotes.
@@ -142,6 +142,7 @@ def _findings(terms: dict[str, float]):
                 tokens = text.split()
                 if len(known) > 500_000:
                     known.clear()
+                    automaton.steps.clear()
                 for token in set(tokens):
                     if token not in known:
                         known[token] = automaton.find(token)

@@ -22,7 +22,7 @@ from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
 from marketframe.llm.staging import Staging
 from marketframe.llm.tokenizing import decode_documents, encode_documents
-from marketframe.llm.toxicity import LexiconAutomaton, score_toxicity
+from marketframe.llm.toxicity import LexiconAutomaton, learn_terms, score_toxicity
 
 SHAPE = "doc_id long, text string, lang string, source string, n_chars long, size string, target string"
 
@@ -263,6 +263,15 @@ def test_toxicity_finds_signs_swaps_and_short_terms(spark):
     assert len(scores) == len(texts) and all(scores[i] > scores[1000] + 0.1 for i in scores if i > 1000)
 
 
+def test_every_toxic_term_is_learned(spark):
+    # "insult0" and so on, with letters for digits, are made up for the test.
+    rng = random.Random(5)
+    terms = ["insult" + str(i).translate({48 + d: 97 + d for d in range(10)}) for i in range(2500)]
+    rows = [(i, " ".join(rng.sample(terms, len(terms)) if i % 2 else ["plain"]), i % 2) for i in range(20)]
+    found = learn_terms(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert {r["term"] for r in found.collect()} == set(terms)
+
+
 def test_automaton_takes_a_swap_as_one_edit():
     automaton = LexiconAutomaton(["grobwort", "ab"])
     assert [automaton.match(w) for w in ("rgobwort", "grobwotr", "gorbwotr")] == [("grobwort", 1)] * 2 + [None]
