@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.ranking import running_totals, seeded_unit
@@ -101,7 +101,7 @@ def split_quotas(counts: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def mix_sources(
     spark: SparkSession, documents: DataFrame, shards: int = 8, seed: int = 29,
-    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
+    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, row_key: Column | None = None,
 ) -> DataFrame:
     """What the mix takes: one row per document and pass over its source, with the words taken.
 
@@ -110,7 +110,7 @@ def mix_sources(
     so only the document at the stop is taken in part.  The blocks taken are permuted and dealt
     to output shards by :func:`split_quotas`; rows of a block are shuffled by ``place``.
 
-    Returns doc_id, row_key (tells apart rows with the same id), source, size, source_size,
+    Returns doc_id, row_key (tells apart rows with the same id; numbered here unless given), source, size, source_size,
     target, pass (1 to ``repeats``), taken, shard and place.  Documents that are not taken have
     pass 1 with 0 words and no shard.  A NULL text has no words; a NULL source is a source;
     repeated rows are taken one by one; an empty table gives no rows.
@@ -118,7 +118,7 @@ def mix_sources(
     staging = Staging(spark, "mix")
     sizes = staging.save(
         documents.select(
-            "doc_id", F.monotonically_increasing_id().alias("row_key"), "source",
+            "doc_id", (F.monotonically_increasing_id() if row_key is None else row_key).alias("row_key"), "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             seeded_unit(seed, "doc_id").alias("place"),
         ),
@@ -162,13 +162,14 @@ def mix_sources(
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as it was taken, at least half of it a pass.
+    """The mixed corpus: each row as often as it was taken, at least half of it a pass.
 
-    Documents need unique ids.
+    Ids may repeat or be NULL.
     """
-    takes = mix_sources(spark, documents, **options).where("taken > 0 and 2 * taken >= size")
-    copies = takes.groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    rows = documents.join(copies, "doc_id")
+    keyed = Staging(spark, "mixed").save(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    takes = mix_sources(spark, keyed, row_key=F.col("_row"), **options).where("taken > 0 and 2 * taken >= size")
+    copies = takes.groupBy(F.col("row_key").alias("_row")).agg(F.count("*").alias("_copies"))
+    rows = keyed.join(copies, "_row")
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
         *documents.columns
     )

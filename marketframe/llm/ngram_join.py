@@ -179,6 +179,13 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest id stays."""
-    found = join_ngrams(spark, documents, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_semi")
+    """The documents without near copies: of each component, one row with the smallest id stays.
+
+    Rows are told apart by a key of their own, so ids may repeat or be NULL; NULL comes last.
+    """
+    keyed = Staging(spark, "kept-ngrams").save(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = join_ngrams(spark, keyed.select(F.col("_row").alias("doc_id"), "text"), **options)
+    placed = keyed.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*documents.columns)

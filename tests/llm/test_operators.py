@@ -93,6 +93,17 @@ def test_one_document_of_each_group_stays(spark, docs, none):
     assert one_of_each(spark, none).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_are_kept_apart(spark):
+    texts = [f"{i} one two three four five six {i}" for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (3, texts[2]), (4, texts[3]), (4, texts[3]), (4, texts[4]), (5, None), (None, None)]
+    frame = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string").repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in one_of_each(spark, frame).collect()]
+    expected = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (4, texts[3]), (4, texts[4]), (5, None), (None, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    mixed = [(r["doc_id"], r["text"]) for r in mixed_documents(spark, frame, share=2.0).collect()]
+    assert sorted(mixed, key=str) == sorted([r for r in rows if r[1]] * 2, key=str)
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, rows, none):
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
