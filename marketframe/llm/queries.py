@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.embedding_join import join_embeddings
+from marketframe.llm.exact_copies import group_exact_copies
 from marketframe.llm.fingerprints import fingerprint_documents, fingerprint_text
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.ngram_join import join_ngrams
@@ -15,16 +16,17 @@ from marketframe.llm.personal_data import KINDS, personal_data, span_list
 from marketframe.llm.quality import score_quality
 from marketframe.llm.repeated_passages import remove_repeated_passages
 from marketframe.llm.sharding import shard_documents
+from marketframe.llm.token_alignment import align_tokens
 from marketframe.llm.tokenizing import round_trips
 from marketframe.llm.toxicity import score_toxicity
 
 
-PIECES = "piece_bpe_32k.model"
+PIECES, BYTE_PAIRS = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
-def model_path(folder: str | None = None) -> str:
-    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES)
+def model_path(folder: str | None = None, name: str = PIECES) -> str:
+    """The SentencePiece model (or another file) in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +115,13 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of each text, and whether they decode to the same text."""
     encoded = round_trips(documents(spark, folder), model_path())
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    return group_exact_copies(spark, documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in each document."""
+    return align_tokens(spark, documents(spark, folder), model_path(name=BYTE_PAIRS), model_path())
