@@ -29,7 +29,7 @@ BLANK = "▁"
 # From white space to the next one that follows other letters; carriage returns and rarer blanks never begin a word.
 WORD = re.compile(r"[\t-\f ]\s*\S*(?:[^\S\t-\f ]\s*\S*)*")
 # A task looks at so many letters at once, and remembers so many words.
-SLICE_LETTERS, KNOWN_WORDS = 16_000_000, 200_000
+SLICE_LETTERS, KNOWN_WORDS = 3_000_000, 150_000
 ALIGNED = (
     "batch long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string,"
     " places array<int>, times array<int>, pairs array<long>, in_documents array<int>"
