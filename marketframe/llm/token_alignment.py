@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,47 +27,39 @@ from marketframe.llm.staging import Staging
 BLANK = "▁"
 # From white space to the next one that follows other letters; carriage returns and rarer blanks never begin a word.
 WORD = re.compile(r"[\t-\f ]\s*\S*(?:[^\S\t-\f ]\s*\S*)*")
+# How byte-level tokenizers split texts before merging.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task looks at so many letters at once, and remembers so many words.
-SLICE_LETTERS, KNOWN_WORDS = 3_000_000, 150_000
+SLICE_LETTERS, KNOWN_WORDS = 3_000_000, 300_000
 ALIGNED = (
     "batch long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string,"
     " places array<int>, times array<int>, pairs array<long>, in_documents array<int>"
 )
+# After an id of a group: another one, the other tokenizer's ids, the next group.
+SIGNS = ",|;"
 FACTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def _outward(low: int, high: int) -> Iterator[int]:
-    """The numbers from ``low`` up to ``high``, from the middle outwards."""
-    middle = (low + high) // 2
-    return (middle - (step + 1) // 2 if step % 2 else middle + step // 2 for step in range(high - low))
+def shared_cuts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Places in ``one`` of all numbers that ``other`` has too; both are rising token ends.
 
-
-def shared_groups(one: list[int], other: list[int]) -> list[tuple[int, int, int, int]]:
-    """Divide two lists of token ends at all common ones.
-
-    Both lists rise to the same last end.  Returns the groups in order as (from, to) places in ``one``, then in ``other``.
+    Each part is divided at the common end nearest to its middle, found by bisection in ``other``, and both
+    halves follow; all parts of one depth are divided together.
     """
-    groups, parts = [], [(0, len(one), 0, len(other))]
-    while parts:
-        a, z, b, y = parts.pop()
-        for i in _outward(a, z - 1) if y - b > 1 else ():
-            j = bisect_left(other, one[i], b, y)
-            if other[j] == one[i]:
-                parts += (i + 1, z, j + 1, y), (a, i + 1, b, j + 1)
-                break
-        else:
-            groups.append((a, z, b, y))
-    return groups
-
-
-def overlaps(one: list[int], other: list[int]) -> list[tuple[int, int]]:
-    """Places of all tokens of ``one`` and ``other`` whose bytes overlap, given both lists of ends."""
-    i, j, found = 0, 0, []
-    while i < len(one):
-        found.append((i, j))
-        first, second = one[i], other[j]
-        i, j = i + (first <= second), j + (second <= first)
-    return found
+    cuts, low, high = [np.zeros(0, np.int64)], np.array([0]), np.array([len(one)])
+    while len(low):
+        middle, cut = (low + high) // 2, np.full(len(low), -1)
+        parts, step = np.flatnonzero(low < high), 0
+        while len(parts):
+            place = middle[parts] + (step // 2 if step % 2 == 0 else -(step + 1) // 2)
+            found = other[np.minimum(np.searchsorted(other, one[place]), len(other) - 1)] == one[place]
+            cut[parts[found]] = place[found]
+            step += 1
+            parts = parts[~found & (high[parts] - low[parts] > step)]
+        done = cut >= 0
+        cuts.append(cut[done])
+        low, high = np.concatenate((low[done], cut[done] + 1)), np.concatenate((cut[done], high[done]))
+    return np.sort(np.concatenate(cuts))
 
 
 class TokenizerPair:
@@ -77,27 +68,32 @@ class TokenizerPair:
     def __init__(self, byte_model: str, piece_model: bytes):
         """Take the contents of a tokenizers JSON file and of a SentencePiece model file."""
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        if json.loads(byte_model)["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError("the first tokenizer must be a byte-level one")
-        self._one = Tokenizer.from_str(byte_model)
-        self._one.encode_special_tokens = True
+        model = json.loads(byte_model)
+        vocabulary = model["model"]["vocab"]
+        joined = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+        if model["pre_tokenizer"]["type"] != "ByteLevel" or joined != sorted(joined):
+            raise ValueError("the first tokenizer must be a byte-level BPE whose ids rise in the order of its merges")
         self._other = SentencePieceProcessor(model_proto=piece_model)
         # Byte-level vocabularies write a byte as its own character where that is visible, else as one from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         letters = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        vocabulary = self._one.get_vocab()
+        special = {t["content"] for t in model["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        self._one = Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.one_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.one_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        for token, i in ranks.items():
+            self.one_bytes[i] = token
         pieces = [self._other.id_to_piece(i) for i in range(self._other.get_piece_size())]
         if any(re.search(rf"[^\s{BLANK}][\t-\f{BLANK}]", p) for p in pieces):
             raise ValueError("pieces with white space after a letter are not supported")
         self.other_bytes = [
             bytes([int(p[3:-1], 16)]) if self._other.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.sizes = [np.array(list(map(len, t))) for t in (self.one_bytes, self.other_bytes)]
+        self.numbers = [f"{i}{sign}" for i in range(max(map(len, self.sizes))) for sign in SIGNS]
         self._before = len(self._other.encode("."))
         if self._other.decode(self._other.encode(" a  b ")) != " a  b ":
             raise ValueError("the SentencePiece model must keep white space")
@@ -106,7 +102,7 @@ class TokenizerPair:
         """Token ids of words that begin with white space."""
         others = self._other.encode([f".{w}" for w in words], num_threads=1)
         for word, other in zip(words, others, strict=True):
-            yield self._one.encode(word, add_special_tokens=False).ids, other[self._before :]
+            yield self._one.encode_ordinary(word), other[self._before :]
 
 
 @lru_cache(maxsize=1)
@@ -126,31 +122,48 @@ class WordAlignments:
         self._place: dict[str, int] = {}
         self._pair_place: dict[int, int] = {}
         self._groups: list[str] = []
-        self._facts: list[tuple[int, ...]] = []
-        self._pairs: list[int] = []
+        self._facts = np.zeros((0, len(FACTS) + 1), np.int64)
+        self._pairs = np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        sizes = [list(map(len, x)) for x in (self._models.one_bytes, self._models.other_bytes)]
-        for word, (one, other) in zip(words, self._models.encode(words), strict=True):
-            self._place[word] = len(self._place)
+        """Align words that are new, all in one go."""
+        tokens = self._models.one_bytes, self._models.other_bytes
+        ids: tuple[list, list] = ([], [])
+        for word, both in zip(words, self._models.encode(words), strict=True):
             data = word.encode("utf-8", "surrogatepass")
-            spelled = (b"".join([t[i] for i in ids]) for t, ids in ((self._models.one_bytes, one), (self._models.other_bytes, other)))
-            if any(s != data for s in spelled):
-                self._groups.append("")
-                self._facts.append((0, 0, 0, 0, 0))
-                continue
-            ends = []
-            for ids, size in ((one, sizes[0]), (other, sizes[1])):
-                end, own = 0, []
-                for i in ids:
-                    end += size[i]
-                    own.append(end)
-                ends.append(own)
-            groups = shared_groups(*ends)
-            self._groups.append(";".join([f"{','.join(map(str, one[a:z]))}|{','.join(map(str, other[b:y]))}" for a, z, b, y in groups]))
-            links = [(one[i] << 32) | other[j] for i, j in overlaps(*ends)]
-            self._pairs += [self._pair_place.setdefault(p, len(self._pair_place)) for p in links]
-            self._facts.append((len(one), len(other), len(groups), len(links), 1))
+            spelled = all(b"".join(map(t.__getitem__, x)) == data for t, x in zip(tokens, both, strict=True))
+            for side, x in zip(ids, both, strict=True):
+                side.append(x if spelled else [])
+            self._place[word] = len(self._place)
+        counts = [np.fromiter(map(len, x), np.int64, len(words)) for x in ids]
+        one, other = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip(ids, counts, strict=True))
+        ends = [np.cumsum(size[x]) for size, x in zip(self._models.sizes, (one, other), strict=True)]
+        cuts = shared_cuts(*ends)
+        other_cuts = np.searchsorted(ends[1], ends[0][cuts])
+        self._groups += self._listed((one, other), (cuts, other_cuts), counts)
+
+        parts = np.union1d(*ends)
+        first, second = (np.searchsorted(e, parts) for e in ends)
+        pairs, inverse = np.unique(one[first] << 32 | other[second], return_inverse=True)
+        known = [self._pair_place.setdefault(p, len(self._pair_place)) for p in pairs.tolist()]
+        self._pairs = np.concatenate((self._pairs, np.array(known, np.int64)[inverse]))
+        owner = np.repeat(np.arange(len(words)), counts[0])
+        facts = [*counts, np.bincount(owner[cuts], minlength=len(words)), np.bincount(owner[first], minlength=len(words)), counts[0] > 0]
+        self._facts = np.concatenate((self._facts, np.stack(facts, axis=1)))
+
+    def _listed(self, ids: tuple, cuts: tuple, counts: list[np.ndarray]) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;``: all ids go into one row, each with the sign after it."""
+        row = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+        stops = [c + 1 for c in cuts]
+        before = stops[0], np.concatenate(([0], stops[1][:-1]))[: len(stops[1])]
+        for side, (own, cut) in enumerate(zip(ids, cuts, strict=True)):
+            place = np.arange(len(own))
+            last = np.zeros(len(own), np.int64)
+            last[cut] = side + 1
+            row[place + before[1 - side][np.searchsorted(cut, place)]] = own * len(SIGNS) + last
+        text = [self._models.numbers[i] for i in row.tolist()]
+        ends = np.cumsum(counts[0] + counts[1]).tolist()
+        return ["".join(text[a:b]) for a, b in zip([0, *ends], ends)]
 
     def align(self, texts: list[str | None], with_groups: bool) -> pd.DataFrame:
         """One row per text; the first row also lists all linked id pairs, in order, and how many texts hold each.
@@ -161,7 +174,7 @@ class WordAlignments:
         if len(self._place) > KNOWN_WORDS:
             self._clear()
         self._learn(sorted(set().union(*words) - self._place.keys()))
-        facts = np.array(self._facts, dtype=np.int64).reshape(-1, 5)
+        facts = self._facts
         counts = np.fromiter(map(len, words), np.int64, len(words))
         at = np.fromiter(map(self._place.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
         text = np.repeat(np.arange(len(texts)), counts)
@@ -170,7 +183,7 @@ class WordAlignments:
             name: np.where(failed, 0, np.bincount(text, facts[at, i], len(texts))).astype(np.int64) for i, name in enumerate(FACTS)
         })
         lines = (
-            "" if bad else ";".join([self._groups[i] for i in part.tolist()])
+            "" if bad else "".join([self._groups[i] for i in part.tolist()])[:-1]
             for bad, part in zip(failed, np.split(at, np.cumsum(counts)[:-1]), strict=True)
         )
         lines = list(lines) if with_groups else lines
@@ -184,7 +197,7 @@ class WordAlignments:
         text, at = both // max(1, len(links)), both % max(1, len(links))
         number = links[at]
         start = np.repeat((np.cumsum(links) - links)[at] - (np.cumsum(number) - number), number)
-        pair = np.array(self._pairs, dtype=np.int64)[start + np.arange(len(start))]
+        pair = self._pairs[start + np.arange(len(start))]
         known = np.fromiter(self._pair_place, np.int64, len(self._pair_place))
         here = np.flatnonzero(np.bincount(pair, minlength=1))
         here = here[np.argsort(known[here])] if len(pair) else here[:0]

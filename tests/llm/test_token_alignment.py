@@ -7,11 +7,12 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from marketframe.llm.token_alignment import TokenizerPair, align_tokens, shared_groups
+from marketframe.llm.token_alignment import TokenizerPair, align_tokens, shared_cuts
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -76,11 +77,10 @@ def test_alignment_equals_plain_counting(spark):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_groups_end_at_every_common_end(seed):
+def test_cuts_are_all_common_ends(seed):
     rng = random.Random(seed)
-    one, other = (sorted({*rng.sample(range(1, 300), rng.randint(1, 200)), 300}) for _ in range(2))
-    groups = shared_groups(one, other)
-    assert [one[z - 1] for _, z, _, _ in groups] == [other[y - 1] for *_, y in groups] == sorted(set(one) & set(other))
+    one, other = (np.array(sorted({*rng.sample(range(1, 300), rng.randint(1, 200)), 300})) for _ in range(2))
+    assert one[shared_cuts(one, other)].tolist() == sorted(set(one.tolist()) & set(other.tolist()))
 
 
 def test_no_texts(spark):
