@@ -4,7 +4,7 @@ For each asset the model r[t] = a + b * r[t-1] is fitted by least squares
 over consecutive days of its history, entirely with built-in aggregates
 (``covar_samp``, ``var_samp``, ``avg``); the forecast applies it to the last
 observed return and converts it to a price.  Returns that are NULL, NaN or
-infinite are left out of the fit.
+infinite are left out of the fit; the last price counts even on a day without a return.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ MIN_PAIRS = 3
 def _daily_returns(daily: DataFrame) -> DataFrame:
     r = F.col("daily_return")
     finite = r.isNotNull() & ~F.isnan(r) & (F.abs(r) < F.lit(float("inf")))
-    return (
-        daily.filter(finite)
-        .groupBy("coin_id", "date")
-        .agg(F.avg("daily_return").alias("r"), F.max("price").alias("price"))
+    return daily.groupBy("coin_id", "date").agg(
+        F.avg(F.when(finite, r)).alias("r"), F.max(F.when(~F.isnan("price"), F.col("price"))).alias("price")
     )
 
 
@@ -34,7 +32,7 @@ def next_day_return_forecast(daily: DataFrame, min_pairs: int = MIN_PAIRS) -> Da
     per_day = _daily_returns(daily)
     w = Window.partitionBy("coin_id").orderBy("date")
     follows = F.date_diff("date", F.lag("date", 1).over(w)) == 1
-    pairs = per_day.withColumn("x", F.when(follows, F.lag("r", 1).over(w))).withColumnRenamed("r", "y")
+    pairs = per_day.withColumn("x", F.when(follows & F.col("r").isNotNull(), F.lag("r", 1).over(w))).withColumnRenamed("r", "y")
     stats = pairs.groupBy("coin_id").agg(
         F.count("x").alias("n_pairs"),
         F.covar_samp(F.when(F.col("x").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))).alias("_cov"),
@@ -43,8 +41,8 @@ def next_day_return_forecast(daily: DataFrame, min_pairs: int = MIN_PAIRS) -> Da
         F.avg(F.when(F.col("x").isNotNull(), F.col("y"))).alias("_my"),
         F.avg("y").alias("mean_return"),
         F.max("date").alias("last_date"),
-        F.max_by("y", "date").alias("last_return"),
-        F.max_by("price", "date").alias("last_price"),
+        F.max_by("y", F.when(F.col("y").isNotNull(), F.col("date"))).alias("last_return"),
+        F.max_by("price", F.when(F.col("price").isNotNull(), F.col("date"))).alias("last_price"),
     )
     fit = (F.col("n_pairs") >= min_pairs) & F.col("_var").isNotNull() & (F.col("_var") > 0)
     slope = F.when(fit, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))

@@ -1,32 +1,16 @@
-"""Dense 0..N-1 row numbering in (asset, day) order without a single-task sort.
-
-Rows are numbered within (asset, year) groups by a window, and each group's
-offset is the running total of the group sizes before it.  The size table has
-one row per asset-year, so ordering it in one task is cheap at any data size;
-a hot asset spreads over its years instead of landing in one partition.
-"""
+"""Dense 0..N-1 row numbering of a load in (asset, day) order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL
+from marketframe.operators.ranking import with_position
 
 
 def with_row_index(df: DataFrame, key: str = "coin_id", order: str = "date", name: str = "row_index") -> DataFrame:
     """Add ``name`` = position of each row ordered by ``key`` (binary) then ``order``."""
-    bucket = F.year(F.col(order))
-    staged = df.withColumn("_bucket", bucket)
-    sizes = staged.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.orderBy(key, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
-    return (
-        staged.join(offsets, [key, "_bucket"])
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+    return with_position(df, [key, order], name)
 
 
 def batch_row_index(clean: DataFrame) -> DataFrame:

@@ -92,14 +92,18 @@ SELECT *, profitability_pct > 5 AS meets_target FROM r
 
 def monthly_volatility(daily: DataFrame) -> DataFrame:
     """Sample deviation of daily returns per asset-month, in percent, and its change."""
+    change = F.col("volatility_pct") - F.col("volatility_before")
+    return _volatility_with_previous(daily).select(
+        "coin_id", "month", "n_returns", "volatility_pct", change.alias("change_pct_points")
+    )
+
+
+def _volatility_with_previous(daily: DataFrame) -> DataFrame:
     stats = daily.groupBy("coin_id", _month().alias("month")).agg(
         F.count("daily_return").alias("n_returns"),
         (F.stddev_samp("daily_return") * 100.0).alias("volatility_pct"),
     )
-    change = F.col("volatility_pct") - _previous_month_value("volatility_pct")
-    return stats.withColumn("change_pct_points", change).select(
-        "coin_id", "month", "n_returns", "volatility_pct", "change_pct_points"
-    )
+    return stats.withColumn("volatility_before", _previous_month_value("volatility_pct"))
 
 
 MONTHLY_VOLATILITY_SQL = """
@@ -128,8 +132,7 @@ def monthly_kpi_targets(
     NULL where the KPI behind them is undefined.
     """
     prof = monthly_profitability(daily, profit_target_pct).withColumnRenamed("meets_target", "meets_profit_target")
-    vol = monthly_volatility(daily).select("coin_id", "month", "n_returns", "volatility_pct", "change_pct_points")
-    prev_vol = F.col("volatility_pct") - F.col("change_pct_points")
+    vol, prev_vol = _volatility_with_previous(daily), F.col("volatility_before")
     rel = F.when(prev_vol.isNotNull() & (prev_vol != 0), (F.col("volatility_pct") / prev_vol - 1.0) * 100.0)
     joined = vol.join(prof, ["coin_id", "month"], "left").withColumn("volatility_change_pct", rel)
     v = F.col("volatility_change_pct")

@@ -16,14 +16,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import approx, candles, clean, kpis, lookups, monthly, quality, trends
+from marketframe.operators import approx, candles, clean, kpis, lookups, market, monthly, quality, trends
 from marketframe.operators.alerts import price_alerts as _price_alerts
 from marketframe.operators.forecast import next_day_return_forecast as _forecast
 from marketframe.operators.indexing import batch_row_index as _batch_row_index
 from marketframe.operators.quality import QualityGateError
 from marketframe.operators.series import asset_drawdown as _asset_drawdown
 from marketframe.operators.series import series_gaps as _series_gaps
-from marketframe.plans import loads
+from marketframe.plans import loads, repair
+from marketframe.plans.sql_access import CATEGORY_VOLUME_SQL, run_sql
 from marketframe.plans.verify import verify_report as _verify_report
 from marketframe.sources import payloads as pl
 from marketframe.sources.tables import TableStore, fresh_dir, read_table
@@ -367,3 +368,34 @@ def asset_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days that the stored prices lack, by asset."""
     return _series_gaps(_t(spark, data_dir, "asset_prices"))
+
+
+# ------------------------------------------------------------------ the whole market
+
+
+def market_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly size and volume of the whole market and its distance from the peak."""
+    return market.market_evolution(_t(spark, data_dir, "asset_daily"))
+
+
+def strategy_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly results of holding the assets that met the profitability target in the month before."""
+    return market.strategy_simulation(_t(spark, data_dir, "asset_daily"))
+
+
+def market_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dashboard's summary table: one row per tracked asset."""
+    tables = (_t(spark, data_dir, name) for name in ("asset_universe", "asset_prices", "asset_metrics", "asset_daily"))
+    return _written(spark, market.market_summary(*tables), output_dir, "market-summary")
+
+
+def sql_on_tables(spark: SparkSession, data_dir: str, text: str = CATEGORY_VOLUME_SQL) -> DataFrame:
+    """The result of an analyst's SQL text over the tables."""
+    return run_sql(spark, data_dir, text)
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Write repaired prices and metrics tables to ``store_dir``, made from the stored prices and the landed payloads."""
+    store = TableStore(store_dir or fresh_dir(spark, "store"))
+    tables = (_t(spark, data_dir, name) for name in ("asset_prices", "chart_payloads", "asset_universe"))
+    return _written_prices(lambda: repair.repair_stored_tables(spark, *tables, store, as_of))

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import day_start
-from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL, clean_daily_series, clean_extracted_ticks
+from marketframe.operators.clean import CLEAN_DAILY_SERIES_SQL, clean_extracted_ticks
 from marketframe.operators.indexing import with_row_index
 from marketframe.operators.kpis import KPI_FRAME_SQL, build_kpi_frame
 from marketframe.operators.quality import QualityGateError, dq_suite_basic, enforce_report
 from marketframe.schemas import ASSET_METRICS, ASSET_PRICES, CHANGE_COLUMNS
 from marketframe.sources.payloads import extract_ticks
-from marketframe.sources.tables import TableStore, fresh_dir
+from marketframe.sources.tables import TableStore, stage
 
 AsOf = str | datetime | None
 
@@ -126,13 +126,6 @@ def refuse_violations(violations: DataFrame) -> None:
         raise KeyViolationError(f"load refused, key violations such as {shown}")
 
 
-def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh staging table in the shared folder and read it back."""
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def append_table(spark: SparkSession, rows: DataFrame, path: str, label: str) -> DataFrame:
     """Append ``rows`` to the Parquet table at ``path``; return exactly the appended rows."""
     staged = stage(spark, rows, label)
@@ -157,7 +150,7 @@ def extracted_kpi_frame(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     return build_kpi_frame(clean_extracted_ticks(extract_ticks(payloads, universe)))
 
 
-def _checked(result: LoadResult, report: DataFrame, gate: bool) -> LoadResult:
+def checked(result: LoadResult, report: DataFrame, gate: bool) -> LoadResult:
     """Add the report to a load's result; with ``gate``, a failing check raises.
 
     The tables are written by then, so the error carries the result as ``result``.
@@ -196,7 +189,7 @@ def full_refresh_load(
     store.replace("prices", prices)
     store.replace("metrics", metrics)
     result = LoadResult(prices, store.read(spark, "metrics"), [])
-    return _checked(result, dq_suite_basic(store.read(spark, "prices"), as_of), gate)
+    return checked(result, dq_suite_basic(store.read(spark, "prices"), as_of), gate)
 
 
 def incremental_load(
@@ -226,7 +219,7 @@ def incremental_load(
         store.append("prices", prices)
     if not metrics.isEmpty():
         store.append("metrics", metrics)
-    return _checked(LoadResult(prices, metrics, []), suite(store.read(spark, "prices"), as_of), gate)
+    return checked(LoadResult(prices, metrics, []), suite(store.read(spark, "prices"), as_of), gate)
 
 
 def missed_by_incremental(payloads: DataFrame, universe: DataFrame, stored_prices: DataFrame) -> DataFrame:
@@ -243,11 +236,6 @@ def missed_by_incremental(payloads: DataFrame, universe: DataFrame, stored_price
     return old.join(stored_prices.select("coin", "price_timestamp"), ["coin", "price_timestamp"], "left_anti")
 
 
-def clean_ticks_to_prices(ticks: DataFrame) -> DataFrame:
-    """Clean daily series of ``ticks`` in the stored prices shape, numbered."""
-    return numbered_price_rows(clean_daily_series(ticks))
-
-
 def run_pipeline(
     spark: SparkSession,
     payloads: DataFrame,

@@ -23,20 +23,17 @@ def verify_report(prices: DataFrame, metrics: DataFrame, coin: str = DEFAULT_COI
     Every section is already reduced to at most five rows before it is
     numbered, so the numbering windows run over tiny inputs.
     """
-    newest = [F.col("price_timestamp").desc()]
+
+    def newest(*ties: str) -> list:
+        return [F.col(c).desc_nulls_last() for c in ("price_timestamp", *ties)]
+
     parts = [
         _section(table_counts(prices, metrics), "counts", [F.col("table_name").desc()]),
-        _section(latest_prices(prices, coin), "latest_prices", newest),
-        _section(latest_metrics(metrics, coin), "latest_metrics", newest),
-        _section(prices_metrics_join(prices, metrics, coin), "prices_metrics_join", newest),
+        _section(latest_prices(prices, coin), "latest_prices", newest("price", "volume", "market_cap")),
+        _section(latest_metrics(metrics, coin), "latest_metrics", newest("price_change_24h", "price_change_7d", "price_change_30d")),
+        _section(prices_metrics_join(prices, metrics, coin), "prices_metrics_join", newest("price", "price_change_24h")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def print_report(report: DataFrame) -> None:
-    """Print the (small) report on the Spark driver's console."""
-    for row in report.collect():
-        print(f"{row['section']:>22} {row['position']:>2} {row['detail']}")

@@ -89,6 +89,8 @@ ASSET_DAILY = _schema(
 PAYLOAD_LISTS = ["prices", "market_caps", "total_volumes"]
 PAIR_TEXTS = ArrayType(ArrayType(StringType(), True), True)
 PAYLOAD_DOCS = ArrayType(StructType([StructField(k, PAIR_TEXTS, True) for k in PAYLOAD_LISTS]), True)
+# The same lists with each element as its JSON text, whatever it is.
+PAYLOAD_ELEMENTS = ArrayType(StructType([StructField(k, ArrayType(StringType(), True), True) for k in PAYLOAD_LISTS]), True)
 
 TICKS_EXTRACTED = _schema(
     ("coin_id", StringType()),

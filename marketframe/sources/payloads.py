@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.schemas import PAYLOAD_DOCS, PAYLOAD_LISTS
+from marketframe.schemas import PAYLOAD_DOCS, PAYLOAD_ELEMENTS, PAYLOAD_LISTS
 
 QUOTE_CURRENCY = "usd"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,13 +30,22 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``is_object`` and one list of number pairs per key (NULL when not a list of lists).
 
     Each text is parsed as the only element of a JSON list, so text after the object makes it
-    invalid.  A value in a pair that is no number becomes NULL.
+    invalid.  A value in a pair that is no number becomes NULL.  So does an element that is no pair: as it
+    spoils the parse of its whole list, such lists are read again element by element.
     """
-    docs = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), PAYLOAD_DOCS, STRICT_JSON)
+    text = F.concat(F.lit("["), "payload", F.lit("]"))
+    docs = F.from_json(text, PAYLOAD_DOCS, STRICT_JSON)
+    elements = F.get(F.from_json(text, PAYLOAD_ELEMENTS, STRICT_JSON), F.lit(0))
     doc = F.when(F.size(docs) == 1, F.get(docs, F.lit(0)))
     staged = payloads.withColumn("_doc", doc).withColumn("is_object", F.col("_doc").isNotNull())
     numbers = lambda pair: F.transform(pair, lambda x: x.try_cast("double"))
-    lists = {f"{k}_list": F.transform(F.col(f"_doc.{k}"), numbers) for k in PAYLOAD_LISTS}
+
+    def pairs(key: str) -> F.Column:
+        whole = F.col(f"_doc.{key}")
+        single = F.transform(elements[key], lambda e: F.from_json(e, "array<string>", STRICT_JSON))
+        return F.when(whole.isNotNull(), whole).when(F.col("is_object"), single)
+
+    lists = {f"{k}_list": F.transform(pairs(k), numbers) for k in PAYLOAD_LISTS}
     return staged.withColumns(lists).drop("_doc")
 
 
@@ -75,22 +84,21 @@ def usable_payloads(payloads: DataFrame, universe: DataFrame, currency: str = QU
 
 
 def newest_usable(payloads: DataFrame, universe: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
-    """Per asset, the usable row with the latest fetched_at (ties: greatest payload).
+    """Per asset, the usable row with the latest fetched_at (ties: greatest payload), with its parsed lists.
 
-    The latest fetch time per asset is a small hash aggregate; only rows tied
-    with it are compared by payload text, so long texts are never sorted.
+    Rows of other assets and currencies go before any text is parsed, and each text is parsed once.
     """
-    usable = usable_payloads(payloads, universe, currency).select("coin_id", "vs_currency", "fetched_at", "payload")
-    latest = usable.groupBy("coin_id").agg(F.max("fetched_at").alias("fetched_at"))
-    tied = usable.join(latest, ["coin_id", "fetched_at"], "left_semi")
-    return tied.groupBy("coin_id", "fetched_at").agg(
-        F.max("payload").alias("payload"), F.first("vs_currency").alias("vs_currency")
-    )
+    wanted = payloads.where((F.col("vs_currency") == currency) & F.col("payload").isNotNull())
+    parsed = parse_payloads(wanted.join(tracked_assets(universe), "coin_id", "left_semi"))
+    lists = [f"{k}_list" for k in PAYLOAD_LISTS]
+    usable = parsed.where(F.concat(*lists).isNotNull() & (F.size("prices_list") > 0))
+    newest = F.max(F.struct("fetched_at", "payload", "vs_currency", *lists))
+    return usable.groupBy("coin_id").agg(newest.alias("newest")).select("coin_id", "newest.*")
 
 
 def extract_universe(payloads: DataFrame, universe: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
     """coin_id, fetched_at and the number of price points of each asset's chosen payload."""
-    chosen = parse_payloads(newest_usable(payloads, universe, currency))
+    chosen = newest_usable(payloads, universe, currency)
     return chosen.select("coin_id", "fetched_at", F.size("prices_list").cast("int").alias("n_prices"))
 
 
@@ -189,4 +197,4 @@ def align_series(payloads: DataFrame) -> DataFrame:
 
 def extract_ticks(payloads: DataFrame, universe: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
     """Tick rows of each tracked asset's newest usable payload."""
-    return align_parsed(parse_payloads(newest_usable(payloads, universe, currency)))
+    return align_parsed(newest_usable(payloads, universe, currency))

@@ -8,8 +8,11 @@ filters and projections are pushed into the scan.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -47,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="marketframe-")
     sc.setCheckpointDir(folder)
@@ -60,23 +63,53 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "marketframe", f"{label}-{uuid.uuid4().hex}")
 
 
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh staging table in the shared folder and read it back."""
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+VERSION, COMPLETE = "version-", "_complete"
+
+
 @dataclass(frozen=True)
 class TableStore:
     """The stored prices and metrics tables, as Parquet folders under ``root``.
 
     A full refresh overwrites a table and an incremental load appends files to
     it; both are plain Spark writes, so any shared file system or object store
-    Spark can write to works.
+    Spark can write to works.  Tables that must change together are written as a new
+    version in a folder of its own, which counts once it is marked complete.
     """
 
     root: str
 
     def location(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        """The folder of table ``name`` in the newest complete version, or under ``root`` without one."""
+        numbers = self._versions(SparkSession.active(), f"/{COMPLETE}")
+        return os.path.join(self.root, *([f"{VERSION}{max(numbers)}"] if numbers else []), name)
+
+    def _versions(self, spark: SparkSession, file: str = "") -> list[int]:
+        """Numbers of the version folders, or of those that hold ``file``."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{VERSION}*{file}")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [int(str(f.getPath()).removesuffix(file).rpartition(VERSION)[2]) for f in found]
+
+    @contextmanager
+    def new_version(self, spark: SparkSession) -> Iterator[TableStore]:
+        """A store for the tables of the next version, which takes effect when the block ends without an error.
+
+        Older versions stay for readers that still use them.
+        """
+        root = os.path.join(self.root, f"{VERSION}{max(self._versions(spark), default=0) + 1}")
+        yield TableStore(root)
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{COMPLETE}")
+        mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
 
     @staticmethod
     def schema(name: str) -> StructType:
-        return {"prices": ASSET_PRICES, "metrics": ASSET_METRICS}[name]
+        return {"prices": ASSET_PRICES, "metrics": ASSET_METRICS, "quarantine": ASSET_PRICES}[name]
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The table's rows; an empty frame when it was never written."""

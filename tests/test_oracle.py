@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.operators import candles, clean, kpis, lookups, monthly, quality, trends
+from marketframe.operators import candles, clean, kpis, lookups, market, monthly, quality, trends
 from marketframe.operators.trends import render_sql
-from marketframe.plans import jobs
+from marketframe.plans import jobs, sql_access
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -30,6 +30,9 @@ CASES = {
     "market_cap_dominance": (jobs.market_cap_dominance, monthly.MARKET_CAP_DOMINANCE_SQL),
     "monthly_profitability": (jobs.monthly_profitability, monthly.MONTHLY_PROFITABILITY_SQL),
     "monthly_volatility": (jobs.monthly_volatility, monthly.MONTHLY_VOLATILITY_SQL),
+    "market_evolution": (jobs.market_evolution, market.MARKET_EVOLUTION_SQL),
+    "market_summary": (jobs.market_summary, market.MARKET_SUMMARY_SQL),
+    "sql_on_tables": (jobs.sql_on_tables, sql_access.CATEGORY_VOLUME_SQL),
     "daily_candles": (jobs.daily_candles, candles.DAILY_CANDLES_SQL),
     "dq_suite_basic": (lambda s, d: jobs.dq_suite_basic(s, d, AS_OF), quality.DQ_SUITE_BASIC_SQL),
     "dq_suite_daily": (lambda s, d: jobs.dq_suite_daily(s, d, AS_OF), quality.DQ_SUITE_DAILY_SQL),
