@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.ranking import running_totals, seeded_unit
-from marketframe.llm.staging import Staging
+from marketframe.llm.staging import Staging, keyed_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 1000
@@ -116,11 +116,13 @@ def mix_sources(
     repeated rows are taken one by one; an empty table gives no rows.
     """
     staging = Staging(spark, "mix")
+    key = F.monotonically_increasing_id() if row_key is None else row_key
     sizes = staging.save(
         documents.select(
-            "doc_id", (F.monotonically_increasing_id() if row_key is None else row_key).alias("row_key"), "source",
+            "doc_id", key.alias("row_key"), "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            seeded_unit(seed, "doc_id").alias("place"),
+            # Rows without an id are told apart by their key, or all would fall into one block.
+            seeded_unit(seed, F.coalesce(F.col("doc_id").cast("long"), key)).alias("place"),
         ),
         "sizes",
     )
@@ -166,10 +168,9 @@ def mixed_documents(spark: SparkSession, documents: DataFrame, **options) -> Dat
 
     Ids may repeat or be NULL.
     """
-    keyed = Staging(spark, "mixed").save(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    takes = mix_sources(spark, keyed, row_key=F.col("_row"), **options).where("taken > 0 and 2 * taken >= size")
-    copies = takes.groupBy(F.col("row_key").alias("_row")).agg(F.count("*").alias("_copies"))
-    rows = keyed.join(copies, "_row")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *documents.columns
-    )
+    keyed = keyed_rows(Staging(spark, "mixed"), documents)
+    texts = keyed.select("row_key", *(F.col(f"row.{c}").alias(c) for c in ("doc_id", "source", "text")))
+    takes = mix_sources(spark, texts, row_key=F.col("row_key"), **options).where("taken > 0 and 2 * taken >= size")
+    copies = takes.groupBy("row_key").agg(F.count("*").alias("copies"))
+    repeated = keyed.join(copies, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("row.*")

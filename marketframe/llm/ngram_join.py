@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.components import connected_components
 from marketframe.llm.hashing import mix64, word_hashes
-from marketframe.llm.staging import Staging
+from marketframe.llm.staging import Staging, keyed_rows
 
 BITMAP_WORDS = 8
 MOST_PARTS = 64
@@ -174,6 +174,7 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
         "set_key", F.coalesce("component", "set_id").alias("component_id")
     )
     classes = staging.save(classes, "classes")
+    staging.drop("sets", "members", "texts", "links", "linked", "rest", "more-links", "all-linked")
     result = scanned.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     return result.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
@@ -183,9 +184,10 @@ def one_of_each(spark: SparkSession, documents: DataFrame, **options) -> DataFra
 
     Rows are told apart by a key of their own, so ids may repeat or be NULL; NULL comes last.
     """
-    keyed = Staging(spark, "kept-ngrams").save(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = join_ngrams(spark, keyed.select(F.col("_row").alias("doc_id"), "text"), **options)
-    placed = keyed.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").select(*documents.columns)
+    keyed = keyed_rows(Staging(spark, "kept-ngrams"), documents)
+    found = join_ngrams(spark, keyed.select(F.col("row_key").alias("doc_id"), F.col("row.text").alias("text")), **options)
+    places = keyed.select("row_key", F.col("row.doc_id").alias("id"))
+    placed = places.join(found.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")

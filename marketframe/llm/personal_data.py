@@ -205,24 +205,24 @@ def redacted_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced as one, by the first one's kind.
     """
-    found = personal_data(spark, documents).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-        F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans"),
-    )
-    rows = documents.withColumn("_text_key", F.xxhash64("text"))
-    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
+    found = personal_data(spark, documents).select("doc_id", "text_key", F.array_sort(F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+    )).alias("spans"))
+    # The documents' columns travel as one struct, so none can clash with those added here.
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    rows = documents.select(row.alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    joined = rows.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
     merge = (
-        "aggregate(_spans, cast(array() as array<struct<start:bigint,end:bigint,kind:string>>), (a, s) ->"
+        "aggregate(spans, cast(array() as array<struct<start:bigint,end:bigint,kind:string>>), (a, s) ->"
         " if(size(a) > 0 and s.start < a[size(a) - 1].end,"
         " concat(slice(a, 1, size(a) - 1), array(named_struct('start', a[size(a) - 1].start,"
         " 'end', greatest(a[size(a) - 1].end, s.end), 'kind', a[size(a) - 1].kind))), concat(a, array(s))))"
     )
     pieces = (
-        "concat(array_join(transform(_merged, (s, i) -> concat(substring(text, cast(if(i = 0, 0, _merged[i - 1].end) + 1 as int),"
-        " cast(s.start - if(i = 0, 0, _merged[i - 1].end) as int)), '[', upper(s.kind), ']')), ''),"
-        " substring(text, cast(_merged[size(_merged) - 1].end + 1 as int)))"
-    )
-    clean = joined.withColumn("_merged", F.expr(merge)).withColumn(
-        "text", F.when(F.size("_merged") > 0, F.expr(pieces)).otherwise(F.col("text"))
+        "concat(array_join(transform(merged, (s, i) -> concat(substring(row.text, cast(if(i = 0, 0, merged[i - 1].end) + 1 as int),"
+        " cast(s.start - if(i = 0, 0, merged[i - 1].end) as int)), '[', upper(s.kind), ']')), ''),"
+        " substring(row.text, cast(merged[size(merged) - 1].end + 1 as int)))"
     )
-    return clean.select(*documents.columns)
+    clean = F.when(F.size("merged") > 0, F.expr(pieces)).otherwise(F.col("row.text")).alias("text")
+    merged = joined.select("row", F.expr(merge).alias("merged"))
+    return merged.select(*(clean if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))

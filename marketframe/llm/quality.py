@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,7 @@ def text_statistics(text: str | None) -> list[float]:
 
 def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"row_id": batch["row_id"], "doc_id": batch["doc_id"], "statistics": [text_statistics(t) for t in batch["text"]]})
+        yield batch.drop(columns="text").assign(statistics=[text_statistics(t) for t in batch["text"]])
 
 
 class KernelFeatures:
@@ -74,8 +75,8 @@ class KernelFeatures:
         self.directions = draw.normal(size=(len(centre), FEATURES)) / math.sqrt(len(centre))
         self.phases = draw.uniform(0, 2 * math.pi, FEATURES)
 
-    def __call__(self, statistics: pd.Series) -> np.ndarray:
-        rows = np.clip((np.stack(statistics.to_numpy()) - self.centre) / self.spread, -8, 8)
+    def __call__(self, statistics: Sequence) -> np.ndarray:
+        rows = np.clip((np.stack(list(statistics)) - self.centre) / self.spread, -8, 8)
         waves = np.cos(rows @ self.directions + self.phases) * math.sqrt(2 / FEATURES)
         return np.hstack((waves, rows / 10, np.ones((len(rows), 1))))
 
@@ -98,60 +99,84 @@ def fit_ridge(labelled: DataFrame, features: KernelFeatures) -> np.ndarray:
     return np.linalg.solve(left + RIDGE * max(1.0, left[-1, -1]) * np.eye(len(right)), right)
 
 
-def score_quality(
+class QualityScorer:
+    """Scores texts by what :func:`fit_quality` learned; without weights all texts get one ``share``."""
+
+    def __init__(self, share: float, features: KernelFeatures | None = None, weights: np.ndarray | None = None):
+        self.share, self.features, self.weights = share, features, weights
+        self.at, self.value = np.array([-0.5, 0.5]), np.array([0.0, 1.0])
+
+    def raw(self, statistics: Sequence) -> np.ndarray:
+        return self.features(statistics) @ self.weights
+
+    def __call__(self, texts: list[str | None]) -> np.ndarray:
+        if self.weights is None or not texts:
+            return np.full(len(texts), self.share)
+        raw = self.raw([text_statistics(t) for t in texts])
+        # A small share of the raw score keeps order within a step of the isotonic fit.
+        return 0.98 * np.interp(raw, self.at, self.value) + 0.02 / (1 + np.exp(-4 * raw))
+
+
+def fit_quality(
     spark: SparkSession, documents: DataFrame, labels: DataFrame, learn: Column | None = None, training_rows: int = TRAINING_ROWS
-) -> DataFrame:
-    """Score every document between 0 and 1; higher means that a label 1 is likelier.
+) -> QualityScorer:
+    """Learn to score texts from labelled documents.
 
     ``labels`` has doc_id and label (0 or 1); ``learn`` picks the rows to learn from, at most
     ``training_rows`` of them, drawn by a hash of the id.  Ridge regression over random Fourier features of
     text statistics gives raw scores, and isotonic regression on a third of the rows, which the ridge fit
     does not see, turns them into probabilities.  Only statistics of the text enter a score.
-
-    Returns row_id, doc_id and score.  ``documents`` may have a column row_id that tells rows apart.
-    NULL, empty and blank texts share one score; repeated rows are equal; with no labels to
-    learn from, or labels of one kind only, every score is that label's share (0.5 without labels).
     """
-    staging = Staging(spark, "quality")
-    row_id = F.col("row_id") if "row_id" in documents.columns else F.lit(None)
-    rows = documents.select(row_id.cast("long").alias("row_id"), F.col("doc_id").cast("long"), "text")
-    measured = staging.save(rows.mapInPandas(_measure, "row_id long, doc_id long, statistics array<double>"), "statistics")
     chosen = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & (learn if learn is not None else F.lit(True)))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    training = staging.save(measured.drop("row_id").join(chosen.select("doc_id", "label"), "doc_id"), "training")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("doc_id", "label")
+    # At most ``training_rows`` ids and labels are broadcast, so no text is shuffled.
+    labelled = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    label_type = labels.schema["label"].dataType.simpleString()
+    measured = labelled.mapInPandas(_measure, f"doc_id long, label {label_type}, statistics array<double>")
+    training = Staging(spark, "quality").save(measured, "training")
     each = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     facts = training.agg(F.count("*"), F.avg("label"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
     if not facts[0] or facts[1] in (0, 1):
-        return measured.select("row_id", "doc_id", F.lit(float(facts[1]) if facts[0] else 0.5).alias("score"))
+        return QualityScorer(float(facts[1]) if facts[0] else 0.5)
     numbers = np.array(facts[2:], dtype=float)
     features = KernelFeatures(numbers[: len(each)], numbers[len(each) :])
     third = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(3)) == 0
-    weights = fit_ridge(training.where(~third), features)
+    scorer = QualityScorer(float(facts[1]), features, fit_ridge(training.where(~third), features))
 
     def raw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.drop(columns="statistics").assign(raw=features(batch["statistics"]) @ weights)
+                yield batch[["label"]].assign(raw=scorer.raw(batch["statistics"]))
 
-    held = training.where(third).select("doc_id", "label", "statistics").mapInPandas(raw, "doc_id long, label double, raw double")
+    held = training.where(third).select("label", "statistics").mapInPandas(raw, "label double, raw double")
     held = held.select("label", array_to_vector(F.array("raw")).alias("features"))
-    steps = IsotonicRegression().fit(held) if held.head(1) else None
-    at, value = (steps.boundaries.toArray(), steps.predictions.toArray()) if steps else (np.array([-0.5, 0.5]), np.array([0.0, 1.0]))
+    if held.head(1):
+        steps = IsotonicRegression().fit(held)
+        scorer.at, scorer.value = steps.boundaries.toArray(), steps.predictions.toArray()
+    return scorer
+
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in raw(batches):
-            # A small share of the raw score keeps order within a step of the isotonic fit.
-            smooth = 1 / (1 + np.exp(-4 * batch["raw"]))
-            yield batch[["row_id", "doc_id"]].assign(score=0.98 * np.interp(batch["raw"], at, value) + 0.02 * smooth)
+def score_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame, learn: Column | None = None, **options) -> DataFrame:
+    """Score every document between 0 and 1; higher means that a label 1 is likelier: doc_id and score.
 
-    return measured.mapInPandas(scored, "row_id long, doc_id long, score double")
+    See :func:`fit_quality`.  NULL, empty and blank texts share one score; repeated rows are equal; with no labels to
+    learn from, or labels of one kind only, every score is that label's share (0.5 without labels).
+    """
+    scorer = fit_quality(spark, documents, labels, learn, **options)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["doc_id"]].assign(score=scorer(batch["text"].tolist()))
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double")
 
 
 def without_low_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score at least ``least``; rows keep their own scores even if ids repeat."""
-    staging = Staging(spark, "kept-quality")
-    keys = documents.select("doc_id", F.xxhash64("text").alias("row_id"), "text")
-    rejected = staging.save(score_quality(spark, keys, labels).where(F.col("score") < least).select("doc_id", "row_id").distinct(), "rejected")
-    rejected = rejected.toDF("_id", "_key")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return documents.join(rejected, same, "left_anti")
+    """The documents that score at least ``least``, chosen in the pass that reads them; all columns stay as they are."""
+    scorer = fit_quality(spark, documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scorer(batch["text"].to_pylist()) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def seeded_unit(seed: int, *columns: str) -> Column:
+def seeded_unit(seed: int, *columns: Column | str) -> Column:
     """A repeatable number in [0, 1) drawn from the columns' values."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
 

@@ -24,7 +24,9 @@ from marketframe.llm.staging import Staging
 
 PASSAGE, CORE = 100, 30
 REACH = PASSAGE - CORE
-BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 1_200_000
+BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 500_000
+# Bins grow in number with the texts, so that a task holds the samples of about so many bytes.
+BIN_BYTES = 8 << 20
 REPEAT, PART = 0, 1
 COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.int32}
 SPANS = "kind int, doc_id long, starts array<int>, ends array<int>"
@@ -240,8 +242,14 @@ def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_spans(spark: SparkSession, documents: DataFrame, staging: Staging) -> DataFrame:
     """Spans of bytes that repeat an earlier 100-byte passage: doc_id, starts and ends (arrays of arrays)."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    key = F.xxhash64("text")
+    ids = rows.groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.max(F.octet_length("text")).alias("size"))
+    ids = staging.save(ids.select("size", F.when(F.col("low") != F.col("high"), F.col("doc_id")).alias("unclear")), "ids")
+    size, unclear = ids.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("unclear")).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BIN_BYTES)
+    if unclear:
+        rows = rows.join(ids.where("unclear is not null").select(F.col("unclear").alias("doc_id")), "doc_id", "left_anti")
 
     def samples(batch: pd.DataFrame) -> Iterator[Rows]:
         return (sampled_suffixes(docs, texts) for docs, texts in _buffers(batch))
@@ -261,8 +269,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     n_bytes, n_removed, n_spans (maximal cut runs), kept (the bytes left, as binary, since a cut can
     fall within a character) and kept_sha256.
 
-    A NULL text is an empty one.  Rows that repeat an id must repeat its text and count as one
-    document; rows with a NULL id are kept whole.  An empty table gives no rows.  Hashes have 64
+    A NULL text is an empty one.  Rows that repeat an id and its text count as one
+    document; rows with a NULL id, or with an id that has several texts, are kept whole and compared with nothing.  An empty table gives no rows.  Hashes have 64
     bits: among n passages looked into, a false match has a chance of about n * n / 2**65.
     """
     staging = Staging(spark, "passages")
