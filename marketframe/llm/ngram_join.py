@@ -14,6 +14,8 @@ from marketframe.llm.hashing import mix64, word_hashes
 from marketframe.llm.staging import Staging, keyed_rows
 
 BITMAP_WORDS = 8
+# So many further members of a group are compared with the members that no link joins to them yet.
+MORE_LEADERS = 2
 MOST_PARTS = 64
 SCAN = "doc_id long, n_shingles long, set_key long, parts array<long>, " + ", ".join(
     f"bits{i} long" for i in range(BITMAP_WORDS)
@@ -126,8 +128,8 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable by links, itself included).
 
     Equal sets become one.  Sets in the same band of sizes that share a part are candidates.
-    First each is compared with the smallest of its group; where a group still spans several
-    components, the members of different components are compared too.  Bitmaps bound the
+    First each is compared with the smallest of its group, then with two others if it is in another component than
+    they; where a group still spans several components, the members of different components are compared too.  Bitmaps bound the
     overlap before the texts are read, and a sorted intersection decides.  So a large group of
     near copies costs one comparison a document, and no link between components is lost.
 
@@ -152,18 +154,27 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
     texts = rows.join(wanted, F.col("doc_id") == F.col("set_id"), "left_semi").groupBy(F.col("doc_id").alias("set_id")).agg(F.any_value("text").alias("text"))
     texts = staging.save(texts, "texts")
 
-    stars = members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-    near = (
-        stars.join(facts.alias("a"), F.col("a") == F.col("a.set_id")).join(facts.alias("b"), F.col("b") == F.col("b.set_id"))
-        .where(_may_link(percent)).select(stars["a"], stars["b"])
-    )
-    links = staging.save(_verified(near, texts, words, percent), "links")
-    linked = staging.save(connected_components(links, staging), "linked")
-
-    placed = members.join(linked, F.col("set_id") == F.col("node"), "left").select(
-        "part", "set_id", F.coalesce("component", "set_id").alias("component")
-    )
-    mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """The links among pairs of sets (a, b)."""
+        near = (
+            pairs.distinct().join(facts.alias("a"), F.col("a") == F.col("a.set_id")).join(facts.alias("b"), F.col("b") == F.col("b.set_id"))
+            .where(_may_link(percent)).select(pairs["a"], pairs["b"])
+        )
+        return staging.save(_verified(near, texts, words, percent), name)
+
+    links = compared(members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")), "links")
+    for turn in range(MORE_LEADERS + 1):
+        linked = staging.save(connected_components(links, staging, f"links-{turn}"), f"linked-{turn}")
+        placed = members.join(linked, F.col("set_id") == F.col("node"), "left").select(
+            "part", "set_id", F.coalesce("component", "set_id").alias("component")
+        )
+        # Another member leads each group that still spans several components.
+        chosen = F.min_by(F.struct("set_id", "component"), F.xxhash64(F.lit(turn), "set_id")).alias("leader")
+        mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), chosen).where("low < high")
+        if turn < MORE_LEADERS:
+            apart = placed.join(mixed, "part").where("component <> leader.component")
+            more = apart.select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b"))
+            links = links.union(compared(more, f"links-of-{turn}"))
     rest = staging.save(placed.join(mixed.select("part"), "part").join(facts, "set_id"), "rest")
     across = (F.col("a.part") == F.col("b.part")) & (F.col("a.component") < F.col("b.component")) & _may_link(percent)
     more = rest.alias("a").join(rest.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
@@ -174,7 +185,7 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
         "set_key", F.coalesce("component", "set_id").alias("component_id")
     )
     classes = staging.save(classes, "classes")
-    staging.drop("sets", "members", "texts", "links", "linked", "rest", "more-links", "all-linked")
+    staging.drop("sets", "members", "texts", "links", "rest", "more-links", "all-linked", *(f"{n}-{i}" for n in ("linked", "links-of") for i in range(MORE_LEADERS + 1)))
     result = scanned.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     return result.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
