@@ -55,15 +55,16 @@ def clean_daily_series(ticks: DataFrame) -> DataFrame:
     )
 
 
-def clean_extracted_ticks(ticks: DataFrame) -> DataFrame:
+def clean_extracted_ticks(ticks: DataFrame, *response: str) -> DataFrame:
     """Clean ticks decoded from payloads, where timestamp joins may repeat a ``seq``.
 
     A price point matched by several volume or market-cap points shares its
     ``seq``; the first match by ``volume_pos`` then ``market_cap_pos`` (missing
     matches last) is kept.  Extraction keeps one payload per asset, so each day
-    holds only a handful of candidates and a ranking window is cheap.
+    holds only a handful of candidates and a ranking window is cheap.  Where ticks of several
+    payloads per asset are given, the columns ``response`` tell them apart and each is cleaned by itself.
     """
-    w = Window.partitionBy("coin_id", "date").orderBy(
+    w = Window.partitionBy("coin_id", *response, "date").orderBy(
         F.col("seq").asc(),
         F.col("volume_pos").asc_nulls_last(),
         F.col("market_cap_pos").asc_nulls_last(),
@@ -74,7 +75,7 @@ def clean_extracted_ticks(ticks: DataFrame) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
-    return drop_incomplete(first).select("coin_id", "date", "timestamp", *MEASURES)
+    return drop_incomplete(first).select("coin_id", *response, "date", "timestamp", *MEASURES)
 
 
 # Equivalent DuckDB SQL over a ``market_ticks`` view.

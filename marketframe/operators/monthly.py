@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import is_missing
+from marketframe.operators.ranking import with_place_in_group
 
 # Business targets for a month: at least this gain in percent ...
 PROFIT_TARGET_PCT = 5.0
@@ -153,3 +154,39 @@ def monthly_kpi_targets(
         meets_vol.alias("meets_volatility_target"),
         both.alias("meets_all_targets"),
     )
+
+
+def returns_by_market_size(daily: DataFrame, target_pct: float = PROFIT_TARGET_PCT) -> DataFrame:
+    """Monthly return and volatility of the largest, middle and smallest third of the assets.
+
+    Assets are ordered by their last capitalization of the month before, so growth within a month never
+    decides its groups.  Only assets with that size and a finite return in the month count.
+    """
+    cap, infinity = F.col("market_cap"), float("inf")
+    sizes = daily.where((cap > 0) & (cap < infinity)).groupBy("coin_id", F.add_months(_month(), 1).alias("month")).agg(
+        F.max(F.struct("date", "market_cap"))["market_cap"].alias("size")
+    )
+    gains = monthly_profitability(daily, target_pct).where(F.abs("profitability_pct") < infinity)
+    risk = monthly_volatility(daily).where(F.abs("volatility_pct") < infinity).select("coin_id", "month", "volatility_pct")
+    assets = sizes.join(gains, ["coin_id", "month"]).join(risk, ["coin_id", "month"], "left")
+    placed = with_place_in_group(assets, "month", "size", "coin_id", "place", "n")
+    group = (1 + F.floor(3 * F.col("place") / F.col("n"))).cast("int")
+    return placed.groupBy("month", group.alias("size_group")).agg(
+        F.count("*").alias("n_assets"),
+        F.avg("profitability_pct").alias("avg_return_pct"),
+        F.avg("volatility_pct").alias("avg_volatility_pct"),
+        F.count_if("meets_target").alias("n_meeting_target"),
+    )
+
+
+RETURNS_BY_MARKET_SIZE_SQL = f"""
+WITH s AS (SELECT coin_id, CAST(date_trunc('month', date) + INTERVAL 1 MONTH AS DATE) AS month, date, market_cap
+           FROM asset_daily WHERE isfinite(market_cap) AND market_cap > 0
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY coin_id, date_trunc('month', date) ORDER BY date DESC, market_cap DESC) = 1),
+a AS (SELECT p.month, p.profitability_pct, p.meets_target, CASE WHEN isfinite(v.volatility_pct) THEN v.volatility_pct END AS volatility_pct,
+             ROW_NUMBER() OVER (PARTITION BY p.month ORDER BY s.market_cap DESC, s.coin_id) - 1 AS i, COUNT(*) OVER (PARTITION BY p.month) AS n
+      FROM s JOIN ({MONTHLY_PROFITABILITY_SQL}) p USING (coin_id, month) LEFT JOIN ({MONTHLY_VOLATILITY_SQL}) v USING (coin_id, month)
+      WHERE isfinite(p.profitability_pct))
+SELECT month, CAST(1 + 3 * i // n AS INT) AS size_group, COUNT(*), AVG(profitability_pct), AVG(volatility_pct),
+       COUNT(*) FILTER (WHERE meets_target) FROM a GROUP BY 1, 2
+"""

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import approx, candles, clean, kpis, lookups, market, monthly, quality, trends
 from marketframe.operators.alerts import price_alerts as _price_alerts
+from marketframe.operators.comovement import return_correlations as _return_correlations
+from marketframe.operators.cycles import market_cycles as _market_cycles
 from marketframe.operators.forecast import next_day_return_forecast as _forecast
+from marketframe.operators.forecast import volatility_forecast as _volatility_forecast
 from marketframe.operators.indexing import batch_row_index as _batch_row_index
 from marketframe.operators.quality import QualityGateError
 from marketframe.operators.series import asset_drawdown as _asset_drawdown
@@ -134,6 +137,11 @@ def next_day_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(_t(spark, data_dir, "asset_daily"))
 
 
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's volatility forecast for the coming month and, as a backtest, for every past one."""
+    return _volatility_forecast(_t(spark, data_dir, "asset_daily"))
+
+
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _price_alerts(_t(spark, data_dir, "asset_metrics"))
 
@@ -347,6 +355,13 @@ def full_refresh_load(
     return _written_prices(lambda: loads.full_refresh_load(spark, payloads, universe, store, as_of))
 
 
+def backfill_history(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Rebuild the tables under ``store_dir`` from all landed payloads, old and new, over their whole time span."""
+    payloads = _t(spark, data_dir, "chart_payloads").union(_t(spark, data_dir, "new_payloads"))
+    universe, store = _t(spark, data_dir, "asset_universe"), TableStore(store_dir or fresh_dir(spark, "store"))
+    return _written_prices(lambda: loads.backfill_history(spark, payloads, universe, store, as_of))
+
+
 def incremental_load(spark: SparkSession, data_dir: str, store_dir: str, as_of: AsOf = None) -> DataFrame:
     """Append new asset-days from all landed payloads, old and new, to the tables under ``store_dir``."""
     payloads = _t(spark, data_dir, "chart_payloads").union(_t(spark, data_dir, "new_payloads"))
@@ -383,6 +398,21 @@ def strategy_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.strategy_simulation(_t(spark, data_dir, "asset_daily"))
 
 
+def market_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bull and bear phases of the whole market."""
+    return _market_cycles(_t(spark, data_dir, "asset_daily"))
+
+
+def returns_by_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly return and volatility of large, middle and small assets."""
+    return monthly.returns_by_market_size(_t(spark, data_dir, "asset_daily"))
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily returns of each two assets move together."""
+    return _return_correlations(_t(spark, data_dir, "asset_daily"))
+
+
 def market_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's summary table: one row per tracked asset."""
     tables = (_t(spark, data_dir, name) for name in ("asset_universe", "asset_prices", "asset_metrics", "asset_daily"))

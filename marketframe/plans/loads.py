@@ -23,7 +23,7 @@ from marketframe.operators.indexing import with_row_index
 from marketframe.operators.kpis import KPI_FRAME_SQL, build_kpi_frame
 from marketframe.operators.quality import QualityGateError, dq_suite_basic, enforce_report
 from marketframe.schemas import ASSET_METRICS, ASSET_PRICES, CHANGE_COLUMNS
-from marketframe.sources.payloads import extract_ticks
+from marketframe.sources.payloads import extract_ticks, history_ticks
 from marketframe.sources.tables import TableStore, stage
 
 AsOf = str | datetime | None
@@ -179,7 +179,11 @@ def full_refresh_load(
     load before anything is written.  A failing check raises after the write,
     as the tables are already replaced.
     """
-    kpi = stage(spark, extracted_kpi_frame(payloads, universe), "kpi")
+    return _replace_tables(spark, extracted_kpi_frame(payloads, universe), store, as_of, gate)
+
+
+def _replace_tables(spark: SparkSession, frame: DataFrame, store: TableStore, as_of: AsOf, gate: bool) -> LoadResult:
+    kpi = stage(spark, frame, "kpi")
     empty_prices = spark.createDataFrame([], ASSET_PRICES)
     if kpi.isEmpty():
         return LoadResult(empty_prices, spark.createDataFrame([], ASSET_METRICS), [])
@@ -192,6 +196,29 @@ def full_refresh_load(
     return checked(result, dq_suite_basic(store.read(spark, "prices"), as_of), gate)
 
 
+def merged_history(payloads: DataFrame, universe: DataFrame) -> DataFrame:
+    """Clean daily rows of all usable payloads together, so the series reach back to the oldest one.
+
+    Each payload is cleaned by itself.  Of several rows for one asset and day that with the earliest tick
+    stays, then the one fetched last, then that of the greatest payload text.
+    """
+    rows = clean_extracted_ticks(history_ticks(payloads, universe), "fetched_at")
+    values = ("timestamp", "price", "volume", "market_cap")
+    best = F.max(F.struct((-F.col("timestamp")).alias("earliest"), "fetched_at", *values)).alias("best")
+    return rows.groupBy("coin_id", "date").agg(best).select("coin_id", "date", *(f"best.{c}" for c in values))
+
+
+def backfill_history(
+    spark: SparkSession, payloads: DataFrame, universe: DataFrame, store: TableStore, as_of: AsOf = None, gate: bool = True
+) -> LoadResult:
+    """Rebuild both stored tables over all years that any landed payload covers, then gate on the basic suite.
+
+    One payload reaches back a year at most and a full refresh uses each asset's newest only.  Empty input,
+    bad keys and failing checks are treated as in ``full_refresh_load``.
+    """
+    return _replace_tables(spark, build_kpi_frame(merged_history(payloads, universe)), store, as_of, gate)
+
+
 def incremental_load(
     spark: SparkSession,
     payloads: DataFrame,

@@ -96,6 +96,21 @@ def newest_usable(payloads: DataFrame, universe: DataFrame, currency: str = QUOT
     return usable.groupBy("coin_id").agg(newest.alias("newest")).select("coin_id", "newest.*")
 
 
+def history_ticks(payloads: DataFrame, universe: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
+    """Tick rows of every usable payload of the tracked assets, copies of a landed row once.
+
+    Here ``fetched_at`` is a structure that tells payloads apart and orders them: the moment, then the text's
+    place among the asset's different texts of that moment.
+    """
+    wanted = payloads.where((F.col("vs_currency") == currency) & F.col("payload").isNotNull())
+    texts = wanted.join(tracked_assets(universe), "coin_id", "left_semi").groupBy("coin_id", "vs_currency", "fetched_at").agg(
+        F.array_sort(F.collect_set("payload")).alias("texts")
+    )
+    single = texts.select("coin_id", "vs_currency", "fetched_at", F.posexplode("texts").alias("place", "payload"))
+    usable = usable_payloads(single, universe, currency)
+    return align_parsed(usable.withColumn("fetched_at", F.struct("fetched_at", "place")))
+
+
 def extract_universe(payloads: DataFrame, universe: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
     """coin_id, fetched_at and the number of price points of each asset's chosen payload."""
     chosen = newest_usable(payloads, universe, currency)

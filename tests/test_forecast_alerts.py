@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from marketframe.operators.alerts import ALERT_RULES, price_alerts
-from marketframe.operators.forecast import next_day_return_forecast
+from marketframe.operators.forecast import next_day_return_forecast, volatility_forecast
 from marketframe.schemas import ASSET_DAILY, ASSET_METRICS
+from marketframe.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def test_ar1_fit_matches_least_squares_and_predicts_held_out(spark):
@@ -42,3 +44,16 @@ def test_alerts_fire_only_past_thresholds(spark):
     assert got == [("a", "pump_24h"), ("a", "volume_spike_24h"), ("b", "drawdown_30d"),
                    ("b", "market_cap_drop_24h"), ("b", "rally_7d")]
     assert {r[0] for r in ALERT_RULES} >= {a for _, a in got}
+
+
+def test_volatility_forecast_beats_last_month_and_looks_only_back(spark):
+    days = read_table(spark, data_dir("sf0.01"), "asset_daily")
+    full = {(r.coin_id, r.month): r for r in volatility_forecast(days).collect()}
+    judged = [r for r in full.values() if r.actual_pct is not None]
+    error = lambda column: sum(abs(r[column] - r.actual_pct) for r in judged)
+    assert len(judged) >= 400 and error("forecast_pct") <= 0.85 * error("last_pct")
+    assert all(r.forecast_pct >= 0 and r.meets_target == (r.forecast_pct <= 0.99 * r.last_pct) for r in full.values())
+    early = volatility_forecast(days.where("date < '2021-03-01'")).collect()
+    assert max(r.month for r in early) == dt.date(2021, 3, 1)
+    for r in early:
+        assert r.forecast_pct == pytest.approx(full[r.coin_id, r.month].forecast_pct)

@@ -182,3 +182,24 @@ def test_every_check_can_fail_a_run(spark, scratch):
         check(spark, f"{scratch}/good", gate=True, **fine)
         with pytest.raises(QualityGateError):
             check(spark, f"{scratch}/{failing}", gate=True, **options)
+
+
+def test_backfill_merges_all_payloads(spark, scratch):
+    store = TableStore(os.path.join(scratch, "store"))
+    landed = payload_rows(spark, [
+        ("a", "2023-01-05 00:00:00", -365, 3, 10.0),
+        ("a", "2024-01-04 00:00:00", 0, 3, 20.0), ("a", "2024-01-05 00:00:00", 1, 3, 30.0),
+        ("a", "2024-01-05 00:00:00", 3, 1, 9.0), ("a", "2024-01-05 00:00:00", 3, 1, 10.0),
+        ("a", "2024-01-09 00:00:00", 0.5, 5, 70.0), ("other", "2024-01-05 00:00:00", 0, 3, 1.0),
+    ])
+    run = lambda rows: loads.backfill_history(spark, rows, universe(spark, "a"), store, as_of="2024-01-05 12:00:00")
+    first = [tuple(r) for r in run(landed).prices.orderBy("row_index").collect()]
+    # The earliest tick of a day wins, then the newest payload, then the greatest text.
+    assert [(r[0], str(r[2])[:10], r[3]) for r in first] == [
+        (0, "2023-01-01", 10.0), (1, "2023-01-02", 11.0), (2, "2023-01-03", 12.0), (3, "2024-01-01", 20.0),
+        (4, "2024-01-02", 30.0), (5, "2024-01-03", 31.0), (6, "2024-01-04", 9.0), (7, "2024-01-05", 74.0)]
+    assert store.read(spark, "metrics").count() == 8
+    again = run(landed.union(landed).repartition(3, "payload"))
+    assert [tuple(r) for r in again.prices.orderBy("row_index").collect()] == first
+    assert run(landed.where("coin_id = 'other'")).prices.isEmpty()
+    assert store.read(spark, "prices").count() == 8

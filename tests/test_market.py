@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import statistics
 
 import pytest
 
+from marketframe.operators import comovement
+from marketframe.operators.cycles import market_cycles
 from marketframe.operators.forecast import next_day_return_forecast
 from marketframe.operators.lookups import preview_tail
 from marketframe.operators.market import market_evolution, strategy_simulation
@@ -53,6 +56,33 @@ def test_evolution_over_a_gap(spark):
                      (DAY(2024, 4, 1), 0, None, None, None, None, None)]
 
 
+def test_cycles_ignore_listings_and_end_open(spark):
+    caps = [100.0, 110.0, 90.0, 88.0, 80.0, 95.0, 96.0, 120.0, 120.0, 100.0]
+    rows = [("a", DAY(2024, 1, d + 1), 1.0, 1.0, c, 0.0) for d, c in enumerate(caps)]
+    del rows[2]  # the missing day keeps the value before it
+    # A tiny asset that never changes and a huge one listed last move nothing.
+    still = [("b", DAY(2024, 1, d), 1.0, 1.0, 1e-6, 0.0) for d in (4, 7)] + [("c", DAY(2024, 1, 10), 1.0, 1.0, 1e9, 0.0), ("c", DAY(2024, 1, 1), 1.0, 1.0, NAN, 0.0)]
+    found = [tuple(r) for r in market_cycles(daily(spark, rows + still)).orderBy("start_date").collect()]
+    assert [(f[0].day, f[1].day, f[2], f[4]) for f in found] == [(2, 5, "bear", False), (5, 8, "bull", True)]
+    assert [f[3] for f in found] == [pytest.approx(100 * (80 / 110 - 1)), pytest.approx(50)]
+    assert market_cycles(daily(spark, rows[:2])).count() == 0 and market_cycles(daily(spark, [])).count() == 0
+
+
+def test_correlations_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(comovement, "BLOCK_ASSETS", 3)
+    gains = {f"c{i}": [((i + 2) * (d + 3) ** 2 % 17) / 10 * 10.0 ** (-100 * (i == 4)) for d in range(9)] for i in range(12)}
+    gains["flat"], gains["once"] = [0.1] * 9, [0.5]
+    rows = [(c, DAY(2024, 1, d + 1), 1.0, 1.0, 1.0, g) for c, line in gains.items() for d, g in enumerate(line)]
+    found = {(r.asset_a, r.asset_b): (r.n_days, r.correlation) for r in comovement.return_correlations(daily(spark, rows + rows[:5])).collect()}
+    assert sorted(found) == sorted((a, b) for a in gains for b in gains if a < b)
+    for (a, b), (n_days, value) in found.items():
+        if {a, b} & {"flat", "once"}:
+            assert value is None and n_days == (1 if "once" in (a, b) else 9)
+        else:
+            scale = lambda c: [g / max(gains[c]) for g in gains[c]]
+            assert value == pytest.approx(statistics.correlation(scale(a), scale(b)))
+
+
 SAVED = {
     "moving average": "SELECT coin_id, date, price, AVG(price) OVER (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
     " AS ma_7d FROM crypto_market_data WHERE date > NOW() - INTERVAL '3 months' ORDER BY coin_id, date DESC;",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.operators import candles, clean, kpis, lookups, market, monthly, quality, trends
+from marketframe.operators import candles, clean, comovement, kpis, lookups, market, monthly, quality, trends
 from marketframe.operators.trends import render_sql
 from marketframe.plans import jobs, sql_access
 from tests.conftest import data_dir
@@ -31,6 +31,8 @@ CASES = {
     "monthly_profitability": (jobs.monthly_profitability, monthly.MONTHLY_PROFITABILITY_SQL),
     "monthly_volatility": (jobs.monthly_volatility, monthly.MONTHLY_VOLATILITY_SQL),
     "market_evolution": (jobs.market_evolution, market.MARKET_EVOLUTION_SQL),
+    "returns_by_market_size": (jobs.returns_by_market_size, monthly.RETURNS_BY_MARKET_SIZE_SQL),
+    "return_correlations": (jobs.return_correlations, comovement.RETURN_CORRELATIONS_SQL),
     "market_summary": (jobs.market_summary, market.MARKET_SUMMARY_SQL),
     "sql_on_tables": (jobs.sql_on_tables, sql_access.CATEGORY_VOLUME_SQL),
     "daily_candles": (jobs.daily_candles, candles.DAILY_CANDLES_SQL),
