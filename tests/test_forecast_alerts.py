@@ -47,7 +47,7 @@ def test_alerts_fire_only_past_thresholds(spark):
 
 
 def test_volatility_forecast_beats_last_month_and_looks_only_back(spark):
-    days = read_table(spark, data_dir("sf0.01"), "asset_daily")
+    days = read_table(spark, data_dir("sf0.1"), "asset_daily")
     full = {(r.coin_id, r.month): r for r in volatility_forecast(days).collect()}
     judged = [r for r in full.values() if r.actual_pct is not None]
     error = lambda column: sum(abs(r[column] - r.actual_pct) for r in judged)
