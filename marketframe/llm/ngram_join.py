@@ -17,7 +17,7 @@ BITMAP_WORDS = 8
 # So many further members of a group are compared with the members that no link joins to them yet.
 MORE_LEADERS = 2
 MOST_PARTS = 64
-SCAN = "doc_id long, n_shingles long, set_key long, parts array<long>, " + ", ".join(
+SCAN = "doc_id long, n_shingles long, set_key long, parts array<long>, others int, " + ", ".join(
     f"bits{i} long" for i in range(BITMAP_WORDS)
 )
 
@@ -49,16 +49,19 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
     return bands
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set, at least one of which two linked sets share.
+def part_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of parts of a set, at least one of which two linked sets share, and how many lead to smaller sets.
+
+    The set's own band of sizes comes last; the parts before it serve for sets of lower bands.
 
     The hash range is cut into equal parts.  Of more than 64 parts the first 64 serve: the
     few differences leave over a third of all parts alone, so the chance that none of 64 is shared is
     below 1e-11.  Empty parts say nothing; where few parts are needed and one is empty, the set
     is dealt anew by another hash.
     """
-    out = []
+    out, others = [], 0
     for band, parts in size_bands(len(shingles), percent):
+        others = sum(map(len, out))
         for deal in range(8):
             hashes = shingles if not deal else np.sort(mix64(shingles + np.uint64(deal)))
             used = min(parts, MOST_PARTS)
@@ -71,7 +74,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             out.append(mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix64(place))[full])
             if full.all() or parts >= 16:
                 break
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    return (np.concatenate(out) if out else np.zeros(0, np.uint64)), others
 
 
 def _scan(words: int, percent: int):
@@ -82,8 +85,9 @@ def _scan(words: int, percent: int):
                 found = shingle_set(text, words)
                 bits = np.bincount((found >> np.uint64(20)) % np.uint64(BITMAP_WORDS * 64), minlength=BITMAP_WORDS * 64) % 2 == 1
                 key = mix64(np.array([np.sum(mix64(found), dtype=np.uint64) + np.uint64(len(found))]))
-                rows.append((len(found), *key.view(np.int64), part_signatures(found, percent).view(np.int64), *np.packbits(bits).view(np.int64)))
-            names = ["n_shingles", "set_key", "parts", *(f"bits{i}" for i in range(BITMAP_WORDS))]
+                parts, others = part_signatures(found, percent)
+                rows.append((len(found), *key.view(np.int64), parts.view(np.int64), others, *np.packbits(bits).view(np.int64)))
+            names = ["n_shingles", "set_key", "parts", "others", *(f"bits{i}" for i in range(BITMAP_WORDS))]
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
 
     return scan
@@ -142,13 +146,17 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
     some = scanned.where("n_shingles > 0")
     bits = [f"bits{i}" for i in range(BITMAP_WORDS)]
     sets = some.groupBy("set_key").agg(
-        F.min("doc_id").alias("set_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", *bits, "parts"))
+        F.min("doc_id").alias("set_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", *bits, "parts", "others"))
     )
     sets = staging.save(sets, "sets")
-    parts = sets.select("set_id", F.explode("parts").alias("part"))
-    groups = parts.groupBy("part").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
+    # Of two linked sets the smaller has the shared part in its own band of sizes.
+    parts = sets.select("set_id", "others", F.posexplode("parts").alias("place", "part")).select(
+        "set_id", "part", F.expr("place >= others").alias("own")
+    )
+    groups = parts.groupBy("part").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"), F.bool_or("own").alias("any_own"))
+    groups = groups.where("leader < last AND any_own").drop("any_own")
     members = staging.save(parts.join(groups.drop("last"), "part"), "members")
-    facts = sets.drop("parts", "set_key")
+    facts = sets.drop("parts", "others", "set_key")
 
     wanted = members.select("set_id").distinct()
     texts = rows.join(wanted, F.col("doc_id") == F.col("set_id"), "left_semi").groupBy(F.col("doc_id").alias("set_id")).agg(F.any_value("text").alias("text"))
@@ -166,7 +174,7 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
     for turn in range(MORE_LEADERS + 1):
         linked = staging.save(connected_components(links, staging, f"links-{turn}"), f"linked-{turn}")
         placed = members.join(linked, F.col("set_id") == F.col("node"), "left").select(
-            "part", "set_id", F.coalesce("component", "set_id").alias("component")
+            "part", "own", "set_id", F.coalesce("component", "set_id").alias("component")
         )
         # Another member leads each group that still spans several components.
         chosen = F.min_by(F.struct("set_id", "component"), F.xxhash64(F.lit(turn), "set_id")).alias("leader")
@@ -176,8 +184,11 @@ def join_ngrams(spark: SparkSession, documents: DataFrame, words: int = 5, perce
             more = apart.select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b"))
             links = links.union(compared(more, f"links-of-{turn}"))
     rest = staging.save(placed.join(mixed.select("part"), "part").join(facts, "set_id"), "rest")
-    across = (F.col("a.part") == F.col("b.part")) & (F.col("a.component") < F.col("b.component")) & _may_link(percent)
-    more = rest.alias("a").join(rest.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    # Dealt by number of tasks, not by bytes: a small table of large groups is much work.
+    rest = rest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part")
+    once = F.when(F.col("b.own"), F.col("a.component") < F.col("b.component")).otherwise(F.col("a.component") != F.col("b.component"))
+    across = (F.col("a.part") == F.col("b.part")) & once & _may_link(percent)
+    more = rest.where("own").alias("a").join(rest.alias("b"), across).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     more = staging.save(_verified(more, texts, words, percent), "more-links")
     linked = staging.save(connected_components(links.union(more), staging, "all"), "all-linked")
 
