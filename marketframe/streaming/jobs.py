@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from marketframe.functions.columns import is_missing, utc_day
+from marketframe.operators.alerts import intraday_alerts, priced_ticks
 from marketframe.operators.candles import candle_aggregates, candle_ticks
 from marketframe.operators.clean import MEASURES
 from marketframe.operators.quality import QualityGateError, dq_suite_daily
@@ -52,6 +53,29 @@ FIRST_TICKS = StructType(
     ]
 )
 
+PRICED_TICKS = StructType(
+    [
+        StructField("coin_id", StringType()),
+        StructField("seq", LongType()),
+        StructField("timestamp", LongType()),
+        StructField("price", DoubleType()),
+        StructField("date", DateType()),
+        StructField("batch_id", LongType()),
+        StructField("month", DateType()),
+    ]
+)
+
+INTRADAY_ALERTS = StructType(
+    [
+        StructField("coin_id", StringType()),
+        StructField("date", DateType()),
+        StructField("direction", StringType()),
+        StructField("first_timestamp", LongType()),
+        StructField("change_pct", DoubleType()),
+        StructField("n_alerts", LongType()),
+    ]
+)
+
 QUARANTINE = StructType(
     [
         StructField("coin_id", StringType()),
@@ -162,6 +186,44 @@ def stream_clean_ticks(
     return chosen.filter(complete).select("coin_id", "date", "timestamp", *MEASURES)
 
 
+# ---------------------------------------------------------------- intraday alerts
+
+
+def stream_intraday_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    ticks_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Raise alerts on price moves of more than 10% within 24 hours as ticks land; returns the alert table.
+
+    Ticks may arrive weeks late, so they are kept in ``ticks_dir`` by month instead of in stream state.  A
+    micro-batch adds its ticks, then judges anew the asset-days that they can change: their own
+    and the following ones.  More ticks never take an alert back, so changed rows replace old ones by key.
+    """
+    ticks = priced_ticks(_ticks_stream(spark, source_dir, files_per_batch))
+    day = ["month", "coin_id", "date"]
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        by_month = batch.withColumn("month", F.trunc("date", "month")).repartitionByRange("date", "coin_id")
+        by_month.write.partitionBy("month").mode("overwrite").parquet(f"{ticks_dir}/batch_id={batch_id}")
+        known = batch.sparkSession.read.schema(PRICED_TICKS).parquet(ticks_dir)
+        fresh = batch.select("coin_id", "date").distinct()
+
+        def around(first: int, last: int) -> DataFrame:
+            days = F.explode(F.array(*(F.date_add("date", i) for i in range(first, last + 1))))
+            return fresh.select("coin_id", days.alias("date")).distinct().withColumn("month", F.trunc("date", "month"))
+
+        seen = known.join(around(-1, 1), day, "left_semi")
+        alerts = intraday_alerts(seen).join(around(0, 1), day[1:], "left_semi")
+        write_changes(alerts.select(*INTRADAY_ALERTS.fieldNames()), table_dir, batch_id)
+
+    _run(ticks.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge))
+    return read_current(spark, table_dir, ["coin_id", "date", "direction"], INTRADAY_ALERTS)
+
+
 # ---------------------------------------------------------------- payload ticks
 
 

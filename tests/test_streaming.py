@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators.alerts import INTRADAY_ALERTS_SQL, intraday_alerts, priced_ticks
 from marketframe.operators.candles import daily_candles
 from marketframe.operators.clean import clean_daily_series
 from marketframe.schemas import ASSET_UNIVERSE, CHART_PAYLOADS, MARKET_TICKS
@@ -17,6 +18,7 @@ from marketframe.sources.tables import TableStore, read_table
 from marketframe.streaming import jobs as streams
 from marketframe.streaming.upsert import read_current, write_changes
 from tests.conftest import data_dir
+from tests.oracle import compare, duck
 
 DAY = 86_400_000
 JAN1 = 1704067200000  # 2024-01-01 00:00:00 UTC
@@ -58,6 +60,39 @@ def test_late_tick_with_smaller_seq_replaces_choice(spark, scratch):
     assert [(r["date"].day, r["price"]) for r in got.collect()] == [(2, 5.0)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_intraday_alerts_equal_sql(spark, folder):
+    got = intraday_alerts(priced_ticks(read_table(spark, data_dir(folder), "market_ticks"))).collect()
+    assert got
+    assert compare(got, duck(data_dir(folder)).execute(INTRADAY_ALERTS_SQL).fetchall()) == []
+
+
+def test_stream_alerts_equal_batch_after_restart(spark, scratch):
+    ticks = read_table(spark, data_dir("sf0.001"), "market_ticks")
+    src, seen, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "seen", "alerts", "ck"))
+    for wave in (0, 1):
+        land(ticks, src, wave, F.col("seq"))
+        got = streams.stream_intraday_alerts(spark, src, seen, table, ckpt, files_per_batch=1)
+    assert rows(got) == rows(intraday_alerts(priced_ticks(ticks)))
+
+
+def test_alerts_reach_back_24_hours_and_late_ticks_count(spark, scratch):
+    src, seen, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "seen", "alerts", "ck"))
+    noon = JAN1 + DAY // 2
+
+    def run(*ticks):
+        spark.createDataFrame([("a", at, price, 1.0, 1.0, seq) for at, price, seq in ticks], MARKET_TICKS).write.mode("append").parquet(src)
+        found = streams.stream_intraday_alerts(spark, src, seen, table, ckpt)
+        return [(r["date"].day, r["direction"], r["first_timestamp"] - noon, round(r["change_pct"], 6), r["n_alerts"]) for r in found.orderBy("date", "direction").collect()]
+
+    # Unusable prices, a copy, and a tick one millisecond too late to be compared.
+    assert run((noon, 100.0, 1), (noon, 100.0, 1), (noon + DAY + 1, 120.0, 2), (noon, None, 3), (noon, 0.0, 4), (noon, float("inf"), 5), (noon, float("nan"), 6)) == []
+    # Exactly 24 hours later counts; ticks of one millisecond are not compared.
+    assert run((noon + DAY, 115.0, 7), (noon + DAY, 50.0, 8)) == [(2, "down", DAY, -50.0, 1), (2, "up", DAY, 140.0, 2)]
+    # A late tick of the day before changes alerts of the next day.
+    assert run((noon + 5, 200.0, 9)) == [(1, "up", 5, 100.0, 1), (2, "down", DAY, -75.0, 3), (2, "up", DAY, 140.0, 2)]
+
+
 def test_stream_payload_ticks_counts_each_usable_row_once(spark, scratch):
     folder = data_dir("odd")
     payloads = read_table(spark, folder, "chart_payloads")
