@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Short paragraphs: texts are cut at line ends and at blanks after punctuation or symbols.
@@ -10,8 +10,6 @@ PARAGRAPH_END = r"\n+|(?<=[\p{P}\p{S}])[ \t]+"
 # 128 counters of 16 bits, four in each 64-bit word; each word has the low bit of its counters set.
 SEEDS, SHIFTS = (1, 2), 16
 ONES, TOPS = 0x0001000100010001, -0x7FFF7FFF7FFF8000
-BLOCK_ROWS = 500
-KNOTS = 200
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -71,64 +69,15 @@ def fingerprint_text(fingerprint: str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def with_next_document(documents: DataFrame, carried: dict[str, Column]) -> DataFrame:
-    """Add each ``carried`` expression, and as ``next_<name>`` that of the document next in descending doc_id.
+def fingerprint_documents(documents: DataFrame) -> DataFrame:
+    """Add each document's ``fingerprint``; any other columns stay.
 
-    The last document is followed by the first.  Rows go to ranges of ids of about equal count,
-    and each range also gets a copy of the row that follows it, so texts are shuffled once and
-    no task holds more than a range.  NULL ids come last; rows with equal ids follow by text.
+    A NULL text is an empty one, and all empty texts are equal; repeated rows each get a row.
+    A column that is already named fingerprint is replaced.
     """
-    ids = documents.select("doc_id")
-    total = ids.count()
-    cuts = ids.approxQuantile("doc_id", [i / KNOTS for i in range(KNOTS + 1)], 0.001) if total else []
-    cuts = sorted({int(c) for c in cuts})
-    parts = max(1, total // (KNOTS * BLOCK_ROWS))
-    if total < KNOTS * BLOCK_ROWS:
-        cuts = cuts[:: max(1, KNOTS * BLOCK_ROWS // max(total, 1))]
-    bounds = F.array(*(F.lit(c).cast("long") for c in cuts))
-    knot = F.size(F.filter(bounds, lambda b: b <= F.col("doc_id")))
-    low, high = F.try_element_at(bounds, F.greatest(knot, F.lit(1))), F.try_element_at(bounds, knot + 1)
-    part = F.floor((F.col("doc_id") - low) / (high - low) * parts)
-    part = F.when((F.col("doc_id") >= low), F.coalesce(part, F.lit(0))).otherwise(0)
-    cell = F.coalesce(knot.cast("long") * parts + part, F.lit(-1))
-
-    cells = ids.withColumn("cell", cell).groupBy("cell").agg(F.max("doc_id").alias("top"))
-    upward = Window.orderBy("cell")
-    all_cells = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows = cells.select(
-        F.coalesce(F.lag("top").over(upward), F.when(F.lag("cell").over(upward).isNull(), F.last("top").over(all_cells))).alias("_top"),
-        F.col("cell").alias("_cell"),
-    )
-    placed = documents.withColumn("cell", cell)
-    copies = placed.join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("_top"))).withColumn("cell", F.col("_cell"))
-    both = placed.withColumn("copy", F.lit(0)).unionByName(
-        copies.drop("_top", "_cell").withColumn("copy", F.lit(1))
-    ).withColumns(carried)
-    order = Window.partitionBy("cell").orderBy("copy", F.col("doc_id").desc_nulls_last(), "text")
-    return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in carried}).where("copy = 0").drop("copy", "cell")
-
-
-def edited_text(text: str, other: str) -> Column:
-    """``text`` with its last third replaced by as many first characters of ``other``."""
-    third = F.floor(F.length(text) / 3).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - third), F.substring(other, F.lit(1), third))
+    return documents.withColumn("fingerprint", fingerprint("text"))
 
 
-def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Each document's fingerprint, that of its edited text, and how like they are.
-
-    The edited text ends in the beginning of the next document, which shows how a
-    fingerprint moves with part of a text.  Returns doc_id, n_chars, edited (text), fingerprint,
-    edited_fingerprint and next_fingerprint (arrays), near_edited and near_next.  A NULL text is an
-    empty one; all empty texts are equal; repeated rows each get a row.
-    """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_document(rows, {"text": F.col("text"), "fingerprint": fingerprint("text")})
-    rows = rows.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), edited_text("text", "next_text").alias("edited"),
-        "fingerprint", "next_fingerprint",
-    ).withColumn("edited_fingerprint", fingerprint("edited"))
-    return rows.withColumns({
-        "near_edited": likeness("fingerprint", "edited_fingerprint"),
-        "near_next": likeness("fingerprint", "next_fingerprint"),
-    })
+def compare_fingerprints(rows: DataFrame, base: str, others: dict[str, str]) -> DataFrame:
+    """Add the likeness (0 to 1) of the ``base`` fingerprint to others, given as {new column: fingerprint column}."""
+    return rows.withColumns({name: likeness(base, other) for name, other in others.items()})

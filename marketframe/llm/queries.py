@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.embedding_join import join_embeddings
 from marketframe.llm.exact_copies import group_exact_copies
-from marketframe.llm.fingerprints import fingerprint_documents, fingerprint_text
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.ngram_join import join_ngrams
 from marketframe.llm.personal_data import KINDS, personal_data, span_list
@@ -66,16 +65,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of its edited text."""
-    rows = fingerprint_documents(documents(spark, folder))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text("fingerprint").alias("fingerprint"),
-        fingerprint_text("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next",
-    )
-
-
 def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are nine tenths alike."""
     return join_ngrams(spark, documents(spark, folder), words=3, percent=90)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.components import connected_components
 from marketframe.llm.embedding_join import join_embeddings
-from marketframe.llm.fingerprints import add, fingerprint, fingerprint_documents
+from marketframe.llm.fingerprints import add, compare_fingerprints, fingerprint, fingerprint_documents
 from marketframe.llm.mixing import mix_sources, mixed_documents
 from marketframe.llm.ngram_join import join_ngrams, one_of_each
 from marketframe.llm.personal_data import personal_data, redacted_documents, span_list
@@ -208,18 +208,22 @@ def test_fingerprints_add_up(spark):
     assert frame.select(add(lanes("a"), lanes("b")) == lanes("ab")).first()[0]
 
 
-def test_edited_texts_take_from_the_next_document(spark, docs, rows, none):
-    ordered = [r[1] or "" for r in reversed(rows)]
+def test_equal_texts_have_equal_fingerprints(docs, rows, none):
     got = {r["doc_id"]: r for r in fingerprint_documents(docs).collect()}
-    for i, text in enumerate(ordered):
-        third = len(text) // 3
-        row = got[len(rows) - 1 - i]
-        assert row["edited"] == text[: len(text) - third] + ordered[(i + 1) % len(ordered)][:third]
-        assert 0 <= row["near_edited"] <= 1 and 0 <= row["near_next"] <= 1
+    assert len(got) == len(rows) and got[0]["size"] == "clash"
     assert got[60]["fingerprint"] == got[61]["fingerprint"] == got[3]["fingerprint"] != got[4]["fingerprint"]
     assert fingerprint_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0, 100, 180, 200])
+def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
+    a = "\n".join(f"paragraph {i}" for i in range(200))
+    b = "\n".join(f"paragraph {i}" for i in reversed(range(200 - shared, 400 - shared)))
+    frame = spark.createDataFrame([(a, b)], "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    near = compare_fingerprints(frame, "a", {"near": "b"}).first()["near"]
+    assert near == 1 if shared == 200 else abs(near - shared / 200) < 0.25
+
+
 # Symbols after each word are junk made for the test, and "grobwort" is a made-up insult.
 def _labelled(spark, spoil):
     rng = random.Random(2)
