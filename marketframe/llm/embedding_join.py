@@ -17,6 +17,7 @@ from marketframe.llm.staging import Staging
 
 GRID_AXES, BOX_AXES = 6, 16
 BLOCK_ROWS, FAN = 2000, 8
+PAIRS_AT_ONCE = 1 << 16
 AXES_SAMPLE = 4000
 BLOCKS = "part int, turn int, ids binary, copies binary, vectors binary, low array<double>, high array<double>"
 
@@ -27,12 +28,17 @@ def linkable(vector: str):
     return F.coalesce(F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(vectors: list, width: int) -> np.ndarray:
-    """Rows scaled to length one in double precision; short vectors end in zeros."""
-    out = np.zeros((len(vectors), width))
+def _stacked(vectors: list, width: int, kind: type = np.float64) -> np.ndarray:
+    """Vectors as rows; short ones end in zeros."""
+    out = np.zeros((len(vectors), width), kind)
     for row, vector in zip(out, vectors, strict=True):
         row[: len(vector)] = vector
-    out /= np.abs(out).max(axis=1, keepdims=True)
+    return out
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one in double precision."""
+    out = rows / np.abs(rows).max(axis=1, keepdims=True).astype(np.float64)
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
@@ -42,7 +48,7 @@ def principal_axes(sample: np.ndarray) -> np.ndarray:
     return axes[:, ::-1][:, :BOX_AXES]
 
 
-def _blocks(width: int):
+def _blocks(width: int, kind: type):
     """Cut each partition's sorted rows into blocks with their bounding boxes."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,7 +62,7 @@ def _blocks(width: int):
                 yield pd.DataFrame({
                     "part": [part], "turn": [turn], "ids": [block["vec_id"].to_numpy(np.int64).tobytes()],
                     "copies": [block["copies"].to_numpy(np.int64).tobytes()],
-                    "vectors": [_unit(list(block["vector"]), width).tobytes()],
+                    "vectors": [_stacked(list(block["vector"]), width, kind).tobytes()],
                     "low": [places.min(axis=0)], "high": [places.max(axis=0)],
                 })
                 turn += 1
@@ -89,19 +95,43 @@ def near_blocks(blocks: DataFrame, count: int, reach: float) -> DataFrame:
     return pairs
 
 
-def _links(width: int, cosine: float):
+def facing_blocks(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The two blocks of each pair side by side, columns ending in _i and _j.
+
+    A task reads two stretches of the written blocks, so no block is shuffled once for each partner.
+    """
+    named = lambda side: blocks.select(*(F.col(c).alias(side if c == "seat" else f"{c}_{side}") for c in blocks.columns))
+    partners = pairs.groupBy("i").agg(F.collect_list("j").alias("partners"))
+    return named("i").join(partners, "i").join(named("j"), F.expr("array_contains(partners, j)")).drop("partners")
+
+
+def _near(one: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of unit rows whose cosine, in double precision, is at least ``cosine``.
+
+    Single precision settles every pair that lies farther from the limit than its rounding can reach.
+    """
+    rough = one.astype(np.float32) @ other.astype(np.float32).T
+    slack = (one.shape[1] + 8) * np.finfo(np.float32).eps
+    rows, columns = np.nonzero(rough >= np.float32(cosine - slack))
+    near = rough[rows, columns] > cosine + slack
+    unsure = np.flatnonzero(~near)
+    for some in np.array_split(unsure, len(unsure) // PAIRS_AT_ONCE + 1):
+        near[some] = np.einsum("ij,ij->i", one[rows[some]], other[columns[some]]) >= cosine
+    return rows[near], columns[near]
+
+
+def _links(width: int, kind: type, cosine: float):
     """Count each vector's links between two blocks, and hang linked vectors below their smallest id."""
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                one, other = (np.frombuffer(x).reshape(-1, width) for x in (row.vectors_i, row.vectors_j))
+                one, other = (_unit(np.frombuffer(x, kind).reshape(-1, width)) for x in (row.vectors_i, row.vectors_j))
                 ids = [np.frombuffer(x, np.int64) for x in (row.ids_i, row.ids_j)]
                 copies = [np.frombuffer(x, np.int64) for x in (row.copies_i, row.copies_j)]
-                near = one @ other.T >= cosine
+                rows, columns = _near(one, other, cosine)
                 if row.i == row.j:
-                    np.fill_diagonal(near, False)
-                rows, columns = np.nonzero(near)
+                    rows, columns = rows[rows != columns], columns[rows != columns]
                 counts = [np.bincount(rows, copies[1][columns], len(one)), np.bincount(columns, copies[0][rows], len(other))]
                 roots = [ids[0].copy(), ids[1].copy()]
                 while True:
@@ -127,8 +157,9 @@ def join_embeddings(spark: SparkSession, embeddings: DataFrame, cosine: float =
 
     Equal vectors become one with a count, so a large group of copies costs nothing more.  The
     rest are sorted by grid cells as wide as the largest distance of a link, along the leading
-    principal axes; blocks of that order are compared only if their boxes are near enough.  Axes come
-    from at most 4,000 vectors and steer the work only, never the result.
+    principal axes; blocks of that order are compared only if their boxes are near enough, and
+    read anew for it, so disk grows with the vectors, not with the pairs.  Axes come from at most
+    4,000 vectors and steer the work only, never the result.
 
     Vectors that are NULL, zero, or hold NULL, NaN or infinity link with nothing; shorter vectors count
     as ending in zeros.  Repeated rows get a row each; a NULL vec_id is never linked; an empty table
@@ -138,8 +169,10 @@ def join_embeddings(spark: SparkSession, embeddings: DataFrame, cosine: float =
     reach = math.sqrt(2 - 2 * cosine)
     keys = (F.xxhash64("embedding").alias("key"), F.xxhash64(F.lit(7), "embedding").alias("key2"))
     usable = linkable("embedding") & F.col("vec_id").isNotNull()
+    single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
+    number, kind = ("float", np.float32) if single else ("double", np.float64)
     vectors = embeddings.where(usable).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), *keys
+        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>").alias("vector"), *keys
     )
     groups = vectors.groupBy("key", "key2").agg(
         F.min("vec_id").alias("vec_id"), F.countDistinct("vec_id").alias("copies"), F.any_value("vector").alias("vector")
@@ -150,27 +183,25 @@ def join_embeddings(spark: SparkSession, embeddings: DataFrame, cosine: float =
     if not total:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = [r["vector"] for r in groups.orderBy("key").limit(AXES_SAMPLE).collect()]
-    axes = principal_axes(_unit(sample, width))
+    axes = principal_axes(_unit(_stacked(sample, width)))
     axes = np.pad(axes, ((0, 0), (0, BOX_AXES - axes.shape[1])))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places = _unit(list(batch["vector"]), width) @ axes
+            places = _unit(_stacked(list(batch["vector"]), width)) @ axes
             cells = np.floor(places[:, :GRID_AXES] / reach).astype(np.int32)
             yield batch.assign(place=list(places), **{f"cell{i}": cells[:, i] for i in range(GRID_AXES)})
 
     cells = [f"cell{i}" for i in range(GRID_AXES)]
-    shape = "vec_id long, copies long, vector array<double>, place array<double>, " + ", ".join(f"{c} int" for c in cells)
+    shape = f"vec_id long, copies long, vector array<{number}>, place array<double>, " + ", ".join(f"{c} int" for c in cells)
     placed = groups.select("vec_id", "copies", "vector").mapInPandas(place, shape)
     ordered = placed.repartitionByRange(-(-total // BLOCK_ROWS), *cells, "vec_id").sortWithinPartitions(*cells, "vec_id")
-    blocks = staging.save(ordered.mapInPandas(_blocks(width), BLOCKS), "blocks")
+    blocks = staging.save(ordered.mapInPandas(_blocks(width, kind), BLOCKS), "blocks")
     seats = blocks.select("part", "turn", "low", "high").withColumn("seat", (F.row_number().over(Window.orderBy("part", "turn")) - 1).cast("long"))
     seats = staging.save(seats, "seats")
     pairs = staging.save(near_blocks(seats, seats.count(), reach), "pairs")
     data = blocks.drop("low", "high").join(seats.drop("low", "high"), ["part", "turn"]).drop("part", "turn")
-    named = lambda side: data.select(*(F.col(c).alias(side if c == "seat" else f"{c}_{side}") for c in data.columns))
-    work = pairs.repartition(F.col("i"), F.col("j")).join(named("i"), "i").join(named("j"), "j")
-    found = staging.save(work.mapInPandas(_links(width, cosine), "a long, b long, n long"), "links")
+    found = staging.save(facing_blocks(data, pairs).mapInPandas(_links(width, kind, cosine), "a long, b long, n long"), "links")
 
     linked = connected_components(found, staging)
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))

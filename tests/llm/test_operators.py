@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm.components import connected_components
-from marketframe.llm.embedding_join import join_embeddings
+from marketframe.llm.embedding_join import facing_blocks, join_embeddings
 from marketframe.llm.fingerprints import add, compare_fingerprints, fingerprint, fingerprint_documents
 from marketframe.llm.mixing import mix_sources, mixed_documents
 from marketframe.llm.ngram_join import join_ngrams, one_of_each
@@ -138,6 +138,18 @@ def test_embedding_join_equals_brute_force(spark):
     assert join_embeddings(spark, frame.limit(0)).count() == 0
 
 
+def test_embedding_blocks_are_not_shuffled_for_their_partners(spark, scratch, capsys):
+    spark.range(4).selectExpr("id AS seat", "binary(string(id)) AS vectors").write.parquet(f"{scratch}/blocks")
+    spark.createDataFrame([(0, 0), (0, 3), (2, 3)], "i long, j long").write.parquet(f"{scratch}/pairs")
+    facing = facing_blocks(spark.read.parquet(f"{scratch}/blocks"), spark.read.parquet(f"{scratch}/pairs"))
+    assert sorted((r["i"], r["j"], bytes(r["vectors_i"]), bytes(r["vectors_j"])) for r in facing.collect()) == [
+        (0, 0, b"0", b"0"), (0, 3, b"0", b"3"), (2, 3, b"2", b"3")
+    ]
+    facing.explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("vectors" in columns for columns in shuffled)
+
+
 def test_mix_takes_the_targets(spark, docs, none):
     takes = mix_sources(spark, docs, shards=3).toPandas()
     by_source = takes.groupby("source", dropna=False).agg({"taken": "sum", "target": "first", "source_size": "first"})
