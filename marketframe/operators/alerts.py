@@ -54,28 +54,31 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return usable.select("coin_id", utc_day("timestamp").alias("date"), "seq", "timestamp", "price")
 
 
-def intraday_alerts(priced: DataFrame, percent: float = 10.0) -> DataFrame:
+def intraday_alerts(priced: DataFrame, percent: float = 10.0, days: DataFrame | None = None) -> DataFrame:
     """Days on which an asset's price moved by more than ``percent`` within 24 hours.
 
     Takes the rows of :func:`priced_ticks`; rows with one ``seq`` are copies.  Each tick is compared
     with the lowest and highest price of the 24 hours before it, its own millisecond excluded.
     Returns coin_id, date, direction ('up' or 'down'), first_timestamp, change_pct (the one
-    farthest from 0) and n_alerts (ticks that raised one).
+    farthest from 0) and n_alerts (ticks that raised one).  ``days`` (coin_id, date) limits the asset-days judged.
 
     The 24 hours before a tick are the start of its own day and the end of the day before.  So every
     tick also counts in the next day, 24 hours later, and two running extremes, one forwards
-    and one backwards, cover the span.  No task holds more than two days of one asset.
+    and one backwards, cover the span.  No task holds more than two days of one asset.  Copies change
+    no extreme, so they are told apart only among the ticks that raise an alert, and ticks are
+    shuffled once.
     """
-    ticks = priced.dropDuplicates(["seq"]).select("coin_id", "timestamp", "price")
-    later = ticks.withColumn("timestamp", F.col("timestamp") + MS_PER_DAY)
-    both = ticks.withColumn("own", F.lit(True)).union(later.withColumn("own", F.lit(False)))
+    ticks = priced.select("coin_id", "seq", "timestamp", "price", F.explode(F.array(F.lit(True), F.lit(False))).alias("own"))
+    both = ticks.withColumn("timestamp", F.col("timestamp") + F.when(F.col("own"), 0).otherwise(MS_PER_DAY))
     both = both.withColumn("date", utc_day("timestamp"))
+    if days is not None:
+        both = both.join(days, ["coin_id", "date"], "left_semi")
     day = Window.partitionBy("coin_id", "date")
     today = day.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
     yesterday = day.orderBy(F.desc("timestamp")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     mine, others = F.when(F.col("own"), F.col("price")), F.when(~F.col("own"), F.col("price"))
     spans = both.select(
-        "coin_id", "date", "timestamp", "price", "own",
+        "coin_id", "date", "seq", "timestamp", "price", "own",
         F.least(F.min(mine).over(today), F.min(others).over(yesterday)).alias("low"),
         F.greatest(F.max(mine).over(today), F.max(others).over(yesterday)).alias("high"),
     ).where("own AND low IS NOT NULL")
@@ -84,11 +87,11 @@ def intraday_alerts(priced: DataFrame, percent: float = 10.0) -> DataFrame:
         F.struct(F.lit("up").alias("direction"), F.when(up > percent, up).alias("change")),
         F.struct(F.lit("down").alias("direction"), F.when(down < -percent, down).alias("change")),
     )
-    raised = spans.select("coin_id", "date", "timestamp", F.inline(moves)).where("change IS NOT NULL")
+    raised = spans.select("coin_id", "date", "seq", "timestamp", F.inline(moves)).where("change IS NOT NULL")
     return raised.groupBy("coin_id", "date", "direction").agg(
         F.min("timestamp").alias("first_timestamp"),
         F.max_by("change", F.abs("change")).alias("change_pct"),
-        F.count("*").alias("n_alerts"),
+        F.count_distinct("seq").alias("n_alerts"),
     )
 
 

@@ -199,28 +199,31 @@ def stream_intraday_alerts(
 ) -> DataFrame:
     """Raise alerts on price moves of more than 10% within 24 hours as ticks land; returns the alert table.
 
-    Ticks may arrive weeks late, so they are kept in ``ticks_dir`` by month instead of in stream state.  A
-    micro-batch adds its ticks, then judges anew the asset-days that they can change: their own
-    and the following ones.  More ticks never take an alert back, so changed rows replace old ones by key.
+    Ticks may arrive weeks late, so they are kept in ``ticks_dir`` by month instead of in stream state.  The
+    stream only adds ticks there.  All that the alert table does not cover yet are then judged at
+    once, however many micro-batches brought them: the asset-days that they can change, which are
+    their own and the following ones.  More ticks never take an alert back, so changed rows
+    replace old ones by key, and a stop in between only leaves more to judge for the next run.
     """
     ticks = priced_ticks(_ticks_stream(spark, source_dir, files_per_batch))
-    day = ["month", "coin_id", "date"]
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def keep(batch: DataFrame, batch_id: int) -> None:
         by_month = batch.withColumn("month", F.trunc("date", "month")).repartitionByRange("date", "coin_id")
         by_month.write.partitionBy("month").mode("overwrite").parquet(f"{ticks_dir}/batch_id={batch_id}")
-        known = batch.sparkSession.read.schema(PRICED_TICKS).parquet(ticks_dir)
-        fresh = batch.select("coin_id", "date").distinct()
-
-        def around(first: int, last: int) -> DataFrame:
-            days = F.explode(F.array(*(F.date_add("date", i) for i in range(first, last + 1))))
-            return fresh.select("coin_id", days.alias("date")).distinct().withColumn("month", F.trunc("date", "month"))
-
-        seen = known.join(around(-1, 1), day, "left_semi")
-        alerts = intraday_alerts(seen).join(around(0, 1), day[1:], "left_semi")
-        write_changes(alerts.select(*INTRADAY_ALERTS.fieldNames()), table_dir, batch_id)
 
-    _run(ticks.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge))
+    _run(ticks.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(keep))
+    known = read_table_or_empty(spark, ticks_dir, PRICED_TICKS)
+    log = read_table_or_empty(spark, table_dir, StructType([*INTRADAY_ALERTS.fields, StructField("batch_id", LongType())]))
+    judged = log.agg(F.max("batch_id")).first()[0]
+    fresh = known if judged is None else known.where(F.col("batch_id") > judged)
+    last = fresh.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        days = fresh.select("coin_id", "date").distinct()
+        near = lambda first: F.explode(F.array(*(F.date_add("date", i) for i in range(first, 2)))).alias("date")
+        months = days.select(near(-1)).select(F.trunc("date", "month")).distinct().collect()
+        seen = known.where(F.col("month").isin([m[0] for m in months]))
+        alerts = intraday_alerts(seen, days=days.select("coin_id", near(0)).distinct())
+        write_changes(alerts.select(*INTRADAY_ALERTS.fieldNames()), table_dir, last)
     return read_current(spark, table_dir, ["coin_id", "date", "direction"], INTRADAY_ALERTS)
 
 

@@ -93,6 +93,17 @@ def test_alerts_reach_back_24_hours_and_late_ticks_count(spark, scratch):
     assert run((noon + 5, 200.0, 9)) == [(1, "up", 5, 100.0, 1), (2, "down", DAY, -75.0, 3), (2, "up", DAY, 140.0, 2)]
 
 
+def test_alerts_judge_once_what_several_micro_batches_brought(spark, scratch):
+    src, seen, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "seen", "alerts", "ck"))
+    for seq, price in enumerate((100.0, 115.0, 130.0)):
+        tick = [("a", JAN1 + seq, price, 1.0, 1.0, seq)]
+        spark.createDataFrame(tick, MARKET_TICKS).coalesce(1).write.mode("append").parquet(src)
+    got = streams.stream_intraday_alerts(spark, src, seen, table, ckpt, files_per_batch=1)
+    assert [(r["direction"], r["first_timestamp"], r["n_alerts"]) for r in got.collect()] == [("up", JAN1 + 1, 2)]
+    folders = lambda path: [n for n in os.listdir(path) if n.startswith("batch_id=")]
+    assert len(folders(seen)) == 3 and len(folders(table)) == 1
+
+
 def test_stream_payload_ticks_counts_each_usable_row_once(spark, scratch):
     folder = data_dir("odd")
     payloads = read_table(spark, folder, "chart_payloads")
