@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.hashing import RollingHash
@@ -240,8 +240,17 @@ def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def repeated_spans(spark: SparkSession, documents: DataFrame, staging: Staging) -> DataFrame:
-    """Spans of bytes that repeat an earlier 100-byte passage: doc_id, starts and ends (arrays of arrays)."""
+def _text_key() -> Column:
+    """A key that is never NULL: the document's id as text, empty without an id."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("text_key")
+
+
+def repeated_spans(spark: SparkSession, documents: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """Spans of bytes that repeat an earlier 100-byte passage: text_key, starts and ends (arrays of arrays).
+
+    ``texts`` are the documents with their text_key.  A result that joins the spans to the same table
+    by text_key shuffles the texts once for both joins.
+    """
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     key = F.xxhash64("text")
     ids = rows.groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.max(F.octet_length("text")).alias("size"))
@@ -255,9 +264,9 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, staging: Staging)
         return (sampled_suffixes(docs, texts) for docs, texts in _buffers(batch))
 
     found = staging.save(_sorted_in_bins(rows, samples, tasks), "samples")
-    by_text = lambda spans: spans.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
+    by_text = lambda spans: spans.groupBy(_text_key()).agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
     parts = by_text(found.where(F.col("kind") == PART))
-    passages = staging.save(_sorted_in_bins(rows.join(parts, "doc_id"), _passages, tasks), "passages")
+    passages = _sorted_in_bins(texts.join(parts, "text_key").drop("text_key"), _passages, tasks)
     return by_text(found.union(passages).where(F.col("kind") == REPEAT))
 
 
@@ -274,8 +283,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     bits: among n passages looked into, a false match has a chance of about n * n / 2**65.
     """
     staging = Staging(spark, "passages")
-    spans = repeated_spans(spark, documents, staging)
-    rows = documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
-    return rows.mapInPandas(
+    texts = documents.select(F.col("doc_id").cast("long"), "text").select("*", _text_key())
+    spans = repeated_spans(spark, documents, texts, staging)
+    return texts.join(spans, "text_key", "left").drop("text_key").mapInPandas(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )

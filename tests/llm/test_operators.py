@@ -122,6 +122,23 @@ def test_repeated_passages_equal_brute_force(spark, docs, rows, none):
     assert remove_repeated_passages(spark, none).count() == 0
 
 
+def test_repeated_passages_shuffle_the_texts_once(spark, scratch, docs, capsys):
+    docs.write.parquet(f"{scratch}/docs")
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in fixed}
+    try:
+        for name, value in fixed.items():
+            spark.conf.set(name, value)
+        remove_repeated_passages(spark, spark.read.parquet(f"{scratch}/docs")).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out
+    for kind in (r"Exchange\s*\nInput", r"ReusedExchange.*\nOutput"):
+        shuffled = re.findall(rf"\(\d+\) {kind} \[\d+\]: \[(.*)\]", plan)
+        assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_embedding_join_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8))
