@@ -5,8 +5,8 @@ size, so only sampled suffixes are sorted: those that start at a local minimum o
 equal texts share wherever they stand.  Each carries the values of its common prefix (the bytes
 that every passage around the sample has) and of its whole surroundings.  Sorted runs of equal
 values show which samples repeat an earlier one, and that induces the answer for the passages
-between samples; where surroundings differ in part, the same sort is applied again to the
-passages themselves.  Sorts run in hash-dealt bins, whose shuffle files lie on disk.
+between samples; where surroundings differ but share a side, the same sort is applied again
+to the passages themselves.  Sorts run in hash-dealt bins, whose shuffle files lie on disk.
 """
 
 from __future__ import annotations
@@ -24,11 +24,15 @@ from marketframe.llm.staging import Staging
 
 PASSAGE, CORE = 100, 30
 REACH = PASSAGE - CORE
+# A passage around a core holds at least so many bytes to the core's left or to its right.
+SIDE = REACH // 2
+# Samples of a core are compared by side unless a task finds the core in more surroundings than this.
+CROWD = 256
 BUFFER_BYTES, FLUSH_ROWS = 1 << 20, 500_000
 # Bins grow in number with the texts, so that a task holds the samples of about so many bytes.
 BIN_BYTES = 8 << 20
 REPEAT, PART = 0, 1
-COLUMNS = {"core": np.uint64, "around": np.uint64, "doc": np.int64, "start": np.int32, "size": np.int32}
+COLUMNS = {"core": np.uint64, "around": np.uint64, "sides": np.uint32, "doc": np.int64, "start": np.int32, "size": np.int32}
 SPANS = "kind int, doc_id long, starts array<int>, ends array<int>"
 
 Rows = dict[str, np.ndarray]
@@ -47,6 +51,7 @@ def sampled_suffixes(docs: np.ndarray, texts: list[bytes]) -> Rows:
     """Samples of texts: at least one lies in every passage, at the same place in equal passages.
 
     Column start and size tell the bytes up to 70 before and 100 after the sample, within its text.
+    Column sides has 16 bits each for the 35 bytes before the core and after it.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     ends = np.cumsum([len(t) for t in texts])
@@ -60,9 +65,12 @@ def sampled_suffixes(docs: np.ndarray, texts: list[bytes]) -> Rows:
     text = np.searchsorted(ends, at, side="right")
     begin = np.concatenate(([0], ends[:-1]))[text]
     start, end = np.maximum(begin, at - REACH), np.minimum(ends[text], at + PASSAGE)
+    left = hashes.slices(np.maximum(begin, at - SIDE), at) >> np.uint64(48)
+    right = hashes.slices(at + CORE, np.minimum(ends[text], at + CORE + SIDE)) >> np.uint64(48)
     return {
         "core": hashes.slices(at, at + CORE),
         "around": hashes.slices(start, end) + (at - start).astype(np.uint64),
+        "sides": (left << np.uint64(16) | right).astype(np.uint32),
         "doc": docs[text], "start": (start - begin).astype(np.int32), "size": (end - start).astype(np.int32),
     }
 
@@ -82,13 +90,39 @@ def _buffers(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield np.array(docs), texts
 
 
+def _shared(core: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Which entries have the same core and value as another one."""
+    order = np.lexsort((value, core))
+    core, value = core[order], value[order]
+    same = np.concatenate(([False], (core[1:] == core[:-1]) & (value[1:] == value[:-1]), [False]))
+    shared = np.empty(len(order), dtype=bool)
+    shared[order] = same[1:] | same[:-1]
+    return shared
+
+
+def _with_shared_side(rows: Rows, whole: np.ndarray) -> Rows:
+    """The part of each sample's surroundings whose passages may be equal to some around the same core.
+
+    Every passage holds the whole left or the whole right side of its core, so where no other sample
+    shares that side, its passages are unique.  Samples marked ``whole`` stay as they are.
+    """
+    left = whole | _shared(rows["core"], rows["sides"] >> np.uint32(16))
+    right = whole | _shared(rows["core"], rows["sides"] & np.uint32(0xFFFF))
+    # Near the ends of a text the sample's place in its surroundings is not known.
+    halved = (left != right) & (rows["size"] == REACH + PASSAGE)
+    start = rows["start"] + np.where(halved & right, SIDE, 0).astype(np.int32)
+    size = rows["size"] - np.where(halved, SIDE, 0).astype(np.int32)
+    return {k: v[left | right] for k, v in (rows | {"start": start, "size": size}).items()}
+
+
 def compare(rows: Rows, local: bool) -> tuple[Rows, Rows, Rows]:
     """Sort samples and split them: those that repeat an earlier one, those to look into, the rest.
 
     Equal ``around`` values mean that all passages around the sample are equal, so all but the
     first are repeats.  Where one core has different surroundings, some passages may still be
-    equal.  In a ``local`` comparison two samples of each core remain to be compared with other
-    tasks' samples, so no core floods a bin.
+    equal if they share a side.  In a ``local`` comparison the first of all surroundings remain to be
+    compared with other tasks' samples.  Of a core with very many only two remain, so no core floods a
+    bin; their sides are 0, and all samples of that core are to be looked into.
     """
     order = np.lexsort((rows["start"], rows["doc"], rows["around"], rows["core"]))
     rows = {k: v[order] for k, v in rows.items()}
@@ -99,13 +133,17 @@ def compare(rows: Rows, local: bool) -> tuple[Rows, Rows, Rows]:
     same_place = ~change("core", "around", "doc", "start")
     run = np.cumsum(core) - 1
     nth = np.cumsum(context) - np.cumsum(context)[np.flatnonzero(core)][run]
-    several = np.bincount(run, weights=context)[run] > 1
-    if local:
-        part, rest = context & (nth >= 2), context & (nth < 2)
-    else:
-        part, rest = context & several, context & ~several
+    found = np.bincount(run, weights=context)[run]
     take = lambda mask: {k: v[mask] for k, v in rows.items()}
-    return take(~context & ~same_place), take(part), take(rest)
+    repeats = take(~context & ~same_place)
+    if local:
+        crowded = found > CROWD
+        rows["sides"][crowded] = 0
+        part = context & crowded & (nth >= 2)
+        return repeats, take(part), take(context & ~part)
+    several = context & (found > 1)
+    crowded = np.bincount(run, weights=rows["sides"] == 0)[run] > 0
+    return repeats, _with_shared_side(take(several), crowded[several]), take(context & ~several)
 
 
 def _joined(rows: Rows) -> Rows:
@@ -120,8 +158,8 @@ def _joined(rows: Rows) -> Rows:
     heads = np.flatnonzero(np.concatenate(([True], (start + lift)[1:] > reach[:-1])))
     tails = np.concatenate((heads[1:], [len(doc)])) - 1
     size = (reach - lift)[tails] - start[heads]
-    none = np.zeros(len(heads), np.uint64)
-    return {"core": none, "around": none, "doc": doc[heads], "start": start[heads].astype(np.int32), "size": size.astype(np.int32)}
+    none = {c: np.zeros(len(heads), COLUMNS[c]) for c in ("core", "around", "sides")}
+    return none | {"doc": doc[heads], "start": start[heads].astype(np.int32), "size": size.astype(np.int32)}
 
 
 def _by_document(kind: int, rows: Rows) -> pd.DataFrame:
@@ -141,23 +179,49 @@ def _packed(rows: Rows, known: list[Rows], bins: int) -> Iterator[pd.DataFrame]:
             continue
         key = part["core"] if settled is None else part["doc"].astype(np.uint64)
         home = (key % np.uint64(bins)).astype(np.int64)
-        # In the order of texts, the columns of a bin compress well.
         order = np.lexsort((part["start"], part["doc"], home))
         cuts = np.searchsorted(home[order], np.arange(bins + 1))
         used = [i for i in range(bins) if cuts[i] < cuts[i + 1]]
-        data = [b"".join(part[c][order[cuts[i] : cuts[i + 1]]].tobytes() for c in COLUMNS) for i in used]
-        yield pd.DataFrame({"bin": used, "kind": kind - 1, "data": data})
+        planes = _planes({c: part[c][order] for c in COLUMNS}, cuts[used])
+        yield pd.DataFrame({"bin": used, "kind": kind - 1, "data": [planes[:, cuts[i] : cuts[i + 1]].tobytes() for i in used]})
+
+
+def _planes(rows: Rows, heads: np.ndarray) -> np.ndarray:
+    """Rows as a table of bytes with one line for each byte of a row, so that shuffles compress them well.
+
+    From each of ``heads`` on, rows are in the order of texts.  Documents are kept as steps from the row
+    before, starts as steps within a document: most of their bytes are zero.
+    """
+    doc, start = rows["doc"].copy(), rows["start"].copy()
+    doc[1:] -= rows["doc"][:-1]
+    doc[heads] = rows["doc"][heads]
+    same = np.concatenate(([False], rows["doc"][1:] == rows["doc"][:-1]))
+    same[heads] = False
+    start[same] -= rows["start"][np.flatnonzero(same) - 1]
+    columns = rows | {"doc": doc, "start": start}
+    return np.concatenate([columns[c].astype(t).view(np.uint8).reshape(len(doc), -1).T for c, t in COLUMNS.items()])
+
+
+def _summed(steps: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Running sums that begin anew at each of ``heads``."""
+    sums = np.cumsum(steps, dtype=steps.dtype)
+    return sums - np.repeat((sums - steps)[heads], np.diff(np.append(heads, len(steps))))
 
 
 def _unpacked(parts: list[bytes]) -> Rows:
     width = sum(np.dtype(t).itemsize for t in COLUMNS.values())
-    columns: dict[str, list[np.ndarray]] = {c: [np.zeros(0, t)] for c, t in COLUMNS.items()}
-    for data in parts:
-        count, offset = len(data) // width, 0
-        for name, kind in COLUMNS.items():
-            columns[name].append(np.frombuffer(data, kind, count, offset))
-            offset += count * np.dtype(kind).itemsize
-    return {c: np.concatenate(v) for c, v in columns.items()}
+    planes = np.concatenate([np.zeros((width, 0), np.uint8), *(np.frombuffer(p, np.uint8).reshape(width, -1) for p in parts)], axis=1)
+    rows, line = {}, 0
+    for name, kind in COLUMNS.items():
+        size = np.dtype(kind).itemsize
+        rows[name] = np.ascontiguousarray(planes[line : line + size].T).view(kind).ravel()
+        line += size
+    heads = np.cumsum([0, *(len(p) // width for p in parts)])[:-1]
+    rows["doc"] = _summed(rows["doc"], heads)
+    change = np.concatenate(([True], rows["doc"][1:] != rows["doc"][:-1]))[: len(rows["doc"])]
+    change[heads] = True
+    rows["start"] = _summed(rows["start"], np.flatnonzero(change))
+    return rows
 
 
 def _sorted_in_bins(rows: DataFrame, read: Callable[[pd.DataFrame], Iterator[Rows]], tasks: int) -> DataFrame:
@@ -216,8 +280,8 @@ def _passages(batch: pd.DataFrame) -> Iterator[Rows]:
         at = np.flatnonzero(np.cumsum(inside))
         value = RollingHash(data).slices(at, at + PASSAGE)
         yield {
-            "core": value, "around": np.zeros(len(at), np.uint64), "doc": np.full(len(at), doc, np.int64),
-            "start": at.astype(np.int32), "size": np.full(len(at), PASSAGE, np.int32),
+            "core": value, "around": np.zeros(len(at), np.uint64), "sides": np.zeros(len(at), np.uint32),
+            "doc": np.full(len(at), doc, np.int64), "start": at.astype(np.int32), "size": np.full(len(at), PASSAGE, np.int32),
         }
 
 

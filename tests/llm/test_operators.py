@@ -18,7 +18,7 @@ from marketframe.llm.mixing import mix_sources, mixed_documents
 from marketframe.llm.ngram_join import join_ngrams, one_of_each
 from marketframe.llm.personal_data import personal_data, redacted_documents, span_list
 from marketframe.llm.quality import score_quality, without_low_quality
-from marketframe.llm.repeated_passages import remove_repeated_passages
+from marketframe.llm.repeated_passages import COLUMNS, _packed, _unpacked, compare, remove_repeated_passages, sampled_suffixes
 from marketframe.llm.sharding import shard_documents
 from marketframe.llm.staging import Staging
 from marketframe.llm.tokenizing import decode_documents, encode_documents
@@ -104,7 +104,7 @@ def test_rows_with_null_and_repeated_ids_are_kept_apart(spark):
     assert sorted(mixed, key=str) == sorted([r for r in rows if r[1]] * 2, key=str)
 
 
-def test_repeated_passages_equal_brute_force(spark, docs, rows, none):
+def _without_repeats(rows) -> dict[int, tuple]:
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -117,11 +117,49 @@ def test_repeated_passages_equal_brute_force(spark, docs, rows, none):
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         runs = int(np.count_nonzero(np.diff(np.concatenate(([0], gone.astype(int)))) == 1))
         expected[doc_id] = (len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(spark, docs, rows, none):
     found = remove_repeated_passages(spark, docs).drop("kept").collect()
-    assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == _without_repeats(rows)
     assert remove_repeated_passages(spark, none).count() == 0
 
 
+def _around_phrase(count: int, size: int) -> list[str]:
+    """Random letters around one phrase, made up for the test."""
+    rng = random.Random(size)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    phrase = letters(size)
+    return [letters(150) + phrase + letters(150) for _ in range(count)]
+
+
+def test_phrase_in_very_many_surroundings_equals_brute_force(spark):
+    texts = _around_phrase(700, 60)
+    texts += [texts[i][60:180] + texts[i + 1][180:] for i in range(0, 60, 2)] + [texts[i][170:300] for i in range(5)]
+    rows = list(enumerate(texts))
+    found = remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).drop("kept").collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == _without_repeats(rows)
+
+
+def test_passages_that_share_only_a_short_phrase_are_not_looked_into():
+    texts = [t.encode() for t in _around_phrase(40, 60)]
+    samples = sampled_suffixes(np.arange(40), texts)
+    assert len(np.unique(samples["core"])) < len(samples["core"])
+    assert [len(found["doc"]) for found in compare(samples, local=False)[:2]] == [0, 0]
+
+
+def test_packed_rows_hold_few_bytes_besides_their_hashes():
+    rng = np.random.default_rng(2)
+    values = {"core": rng.integers(0, 2**64, 60_000, dtype=np.uint64), "doc": np.repeat([-9, 70_001, 2**40], 20_000),
+              "start": np.tile(np.arange(20_000), 3), "size": np.full(60_000, 100)}
+    rows = {c: np.asarray(values.get(c, np.zeros(60_000))).astype(t) for c, t in COLUMNS.items()}
+    packs = [data for frame in _packed(rows, [], 7) for data in frame["data"]]
+    assert np.count_nonzero(np.frombuffer(b"".join(packs), np.uint8)) < 10.1 * 60_000
+    table = lambda r: sorted(zip(*(r[c].tolist() for c in COLUMNS), strict=True))
+    assert table(_unpacked(packs)) == table(rows)
+
+
 def test_repeated_passages_shuffle_the_texts_once(spark, scratch, docs, capsys):
     docs.write.parquet(f"{scratch}/docs")
     fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
