daily_candles: shuffle each tick once, in narrow rows

Symptom: Candles over 2.0 million ticks (0.06 GB of Parquet) wrote and read 178 MB of shuffles, about three times the input.
Evidence: The distinct tick count sent every tick under its seq, with open, high, low, close and their order beside it (107 MB), and then 1.1 million partial candles by asset and day (71 MB).
Fix: Ticks go once, with only the columns that candles need, to the task of their asset-day, and only finished candles are sent again. A very busy day is split by ranges of seq, so no task gets it whole. Ticks are sorted once in a task instead of held in hash tables.
Effect: at 1 GB of input CPU 344 -> 298 s, shuffle 1.99 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1148 -> 990 s, shuffle 13.33 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 295 -> 330 s, shuffle 1.99 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import is_missing, utc_day
 
+# Ticks of an asset-day whose ``seq`` agrees but for so many low bits go to one task: 262,144 different ones at most.
+PART_BITS = 18
+
 
 def candle_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks that can enter a candle: a price that is present and not NaN."""
     return ticks.filter(~is_missing("price")).withColumn("date", utc_day("timestamp"))
 
 
-def candle_aggregates(distinct_ticks: bool) -> list:
+def candle_aggregates(distinct_ticks: bool, order: Column | None = None) -> list:
     """Candle aggregates over ticks of one asset-day.
 
     Open and close are the prices at the smallest and largest (timestamp, seq);
     copies share a seq, so they never change open, close, high or low, and
     ``n_ticks`` counts distinct seq values unless the input is already distinct.
     """
-    # One number orders by timestamp, then seq, and lets Spark aggregate by hash.
-    order = F.col("timestamp").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("seq").cast("decimal(19,0)")
+    if order is None:
+        # One number orders by timestamp, then seq, and lets Spark aggregate by hash.
+        order = F.col("timestamp").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("seq").cast("decimal(19,0)")
     n = F.count("*") if distinct_ticks else F.count_distinct("seq")
     return [
         F.min_by("price", order).alias("open"),
@@ -33,8 +37,26 @@ def candle_aggregates(distinct_ticks: bool) -> list:
 
 
 def daily_candles(ticks: DataFrame) -> DataFrame:
-    """Open, high, low, close and tick count per asset and UTC day."""
-    return candle_ticks(ticks).groupBy("coin_id", "date").agg(*candle_aggregates(False))
+    """Open, high, low, close and tick count per asset and UTC day.
+
+    Each tick is shuffled once, to the task that has its part of the day, and then only the candles of the
+    parts are.  Copies share a ``seq`` and so a part.  As ``seq`` follows arrival, most days have few parts,
+    while a very busy day is spread over many tasks.
+    """
+    day = ["coin_id", "date"]
+    # With a pair as order Spark sorts a task's ticks once and needs no hash tables of them.
+    order = F.when(F.col("timestamp").isNotNull() & F.col("seq").isNotNull(), F.struct("timestamp", "seq"))
+    used = candle_ticks(ticks).select(*day, "timestamp", "seq", "price", F.shiftright("seq", PART_BITS).alias("part"))
+    parts = used.repartition(*day, "part").groupBy(*day, "part").agg(
+        *candle_aggregates(False, order), F.min(order).alias("first"), F.max(order).alias("last")
+    )
+    return parts.groupBy(*day).agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        F.sum("n_ticks").alias("n_ticks"),
+    )
 
 
 DAILY_CANDLES_SQL = """

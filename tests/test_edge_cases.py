@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import asset_window, pct_change
 from marketframe.operators import approx, clean, kpis, monthly, quality, trends
+from marketframe.operators.candles import PART_BITS, daily_candles
 from marketframe.operators.forecast import next_day_return_forecast
 from marketframe.operators.series import asset_drawdown, series_gaps
 from marketframe.schemas import ASSET_DAILY, ASSET_PRICES, KPI_COLUMNS, MARKET_TICKS
@@ -278,3 +279,16 @@ def test_series_gaps_reach_to_the_newest_day_of_all(spark):
     frame = prices(spark, [(c, dt.datetime(2024, 1, d, 3), None, 1.0, 1.0) for c, d in (("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", 9))])
     day = lambda d: dt.date(2024, 1, d)
     assert sorted(map(tuple, series_gaps(frame).collect())) == [("a", day(2), day(3), 2, False), ("a", day(5), day(9), 5, True), ("b", day(3), day(8), 6, False)]
+
+
+def test_candles_join_the_parts_of_a_day(spark):
+    far = 1 << PART_BITS
+    rows = [
+        ("a", JAN1 + 5, 3.0, 1.0, 1.0, 1), ("a", JAN1 + 1, 4.0, 1.0, 1.0, far), ("a", JAN1 + 1, 5.0, 1.0, 1.0, 9 * far),
+        ("a", JAN1 + 9, 2.0, 1.0, 1.0, 2), ("a", JAN1 + 9, 9.0, 1.0, 1.0, far + 1), ("a", JAN1, math.nan, 1.0, 1.0, 3),
+        ("a", JAN1 + DAY, 7.0, 1.0, 1.0, -5), (None, JAN1, 1.0, 1.0, 1.0, 4),
+    ]
+    # Without a seq a tick has no place in the order and is not counted; its price still is.
+    table = spark.createDataFrame([*rows, *rows, ("a", JAN1, 99.0, 1.0, 1.0, None)], "coin_id string, timestamp long, price double, volume double, market_cap double, seq long")
+    found = {(r["coin_id"], r["date"].day): tuple(r)[2:] for r in daily_candles(table).collect()}
+    assert found == {("a", 1): (4.0, 99.0, 2.0, 9.0, 5), ("a", 2): (7.0, 7.0, 7.0, 7.0, 1), (None, 1): (1.0, 1.0, 1.0, 1.0, 1)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marketframe.plans import jobs
@@ -45,3 +47,9 @@ def test_tick_dedup_is_a_partial_hash_aggregate(spark):
     text = plan(jobs.dedup_first_arrival(spark, data_dir("sf0.001")))
     assert "partial_min_by" in text and "HashAggregate" in text
     assert "Window" not in text
+
+
+def test_candles_shuffle_each_tick_once(spark):
+    text = plan(jobs.daily_candles(spark, data_dir("sf0.001")))
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    assert [re.findall(r"(\w+)#", k) for k in keys] == [["coin_id", "date"], ["coin_id", "date", "part"]]
