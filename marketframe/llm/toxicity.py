op8_toxicity: end most words without a search through all combining marks

Symptom: Learning the lexicon and reading words with signs in them spent most of their Python time on finding where a word ends.
Evidence: The word pattern took 6.0 s for 3,000 texts, a pattern of letters alone 1.3 s; after each word it looked through about all combining marks of Unicode.
Fix: The pattern looks for marks only if the next character is not ASCII, since no mark is. It matches the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 973 -> 479 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 6028 -> 1918 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 130 -> 38 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 389 -> 296 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from marketframe.llm.staging import Staging
 
 MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
-# Letters with the combining marks that stand on or between them.
-WORD = re.compile(rf"[^\W\d_]+(?:[{MARKS}]+[^\W\d_]*)*")
+# Letters with the combining marks that stand on or between them.  No mark is ASCII, so most words end without
+# a search through all marks, which takes far longer than the letters.
+WORD = re.compile(rf"[^\W\d_]+(?:(?=[^\x00-\x7f])[{MARKS}]+[^\W\d_]*)*")
 TRAINING_ROWS, LEAST_CONTEXTS = 30_000, 3
 FUZZY_LENGTH = 5
 WINDOW = 60
